@@ -20,7 +20,8 @@ PLAIN_NUMBER = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Day-first date with an optional time of day that is ignored.
 DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(\s+[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$"
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends of a value before parsing.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,7 +42,7 @@ def present(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_literal(text: Column) -> Column:

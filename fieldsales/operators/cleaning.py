@@ -164,7 +164,7 @@ def _sql_present(c: str) -> str:
 
 
 def _sql_strip(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({expr}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
 def _sql_number(c: str, cast: str) -> str:

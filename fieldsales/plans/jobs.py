@@ -35,8 +35,11 @@ def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Cleaned sales of all raw lines (the default scope: Management, no filters)."""
-    return C.clean_invoice_lines(raw_lines(spark, tables))
+    """Cleaned sales of all raw lines (the default scope: Management, no filters).
+
+    Read from the cleaned snapshot of this input version, built on first use.
+    """
+    return storage.cleaned_sales_snapshot(spark, f"{tables}/invoice_lines.parquet", C.clean_invoice_lines)
 
 
 def upload_files(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,24 @@ log = logging.getLogger(__name__)
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines stored as Parquet with every column as text."""
-    return conform_raw(spark.read.parquet(path))
+    return spread(conform_raw(spark.read.parquet(path)))
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table written as one file with one row group scans as one task, and
+    cleaning is per-row work that then runs on one core. Such input is
+    hash-partitioned on invoice, product and store (deterministic, so a retried
+    task sees the same rows, and balanced even when one store holds a large
+    share of the lines). A large table that already scans as many partitions
+    is left as it is, so no extra shuffle is paid at scale. Only the planned
+    scan is inspected; no job runs.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores, "invoice_no", "product", "store_id")
 
 
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -12,10 +12,12 @@ import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FINDINGS_SCHEMA
+from fieldsales.sources.raw import read_invoice_lines
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -105,3 +107,48 @@ def write_tables(
         rows = spark.read.format(fmt).load(target).count()
         written.append((position, name, rows))
     return spark.createDataFrame(written, "position int, table_name string, rows bigint")
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever any file under ``path`` is added, removed or rewritten.
+
+    Only file metadata (path, size, modification time) is read, and it is
+    combined by a distributed aggregate, so the listing never gathers on the
+    driver.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select("path", "modificationTime", "length")
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
+        F.sum("length").alias("bytes"),
+    ).first()
+    return f"{row['n']}-{row['bytes']}-{row['h']}".replace("-", "_")
+
+
+def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str | None = None) -> DataFrame:
+    """The cleaned sales of the raw export at ``raw_path``, materialised once per input version.
+
+    Cleaning parses every text column with regular expressions; analyses that
+    read the sales several times would repeat that work in every branch of
+    their plan. The cleaned rows are therefore written once as a
+    year-partitioned Parquet snapshot under ``base`` (default: the shared
+    folder), keyed by :func:`input_fingerprint`, and later runs on the same
+    input read the snapshot. A snapshot is used only after its write has
+    committed and been recorded in the ``ready`` list; concurrent builders each
+    write their own folder, so none ever sees another's partial output.
+    ``clean`` maps the raw DataFrame to cleaned sales.
+    """
+    root = f"{base or shared_folder(spark)}/fieldsales/clean_sales/{input_fingerprint(spark, raw_path)}"
+    try:
+        ready = spark.read.parquet(f"{root}/ready").select("path").first()
+    except AnalysisException:
+        ready = None
+    if ready is not None:
+        return read_snapshot(spark, ready["path"])
+    path = f"{root}/{uuid.uuid4().hex}"
+    write_snapshot(clean(read_invoice_lines(spark, raw_path)), path)
+    spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(f"{root}/ready")
+    return read_snapshot(spark, path)
