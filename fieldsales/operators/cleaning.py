@@ -177,7 +177,7 @@ def _sql_part(parts: str, i: int) -> str:
     return f"CASE WHEN regexp_full_match({p}, '{P.DECIMAL_LITERAL[1:-1]}') THEN TRY_CAST({p} AS DOUBLE) END"
 
 
-def _sql_minutes(c: str) -> str:
+def _sql_minutes_or_null(c: str) -> str:
     t = _sql_strip(_sql_present(c))
     parts = f"string_split({t}, ':')"
     h, m, s = _sql_part(parts, 1), _sql_part(parts, 2), _sql_part(parts, 3)
@@ -186,7 +186,11 @@ def _sql_minutes(c: str) -> str:
         f"ELSE 60 * ({h}) + ({m}) END"
     )
     plain = f"CASE WHEN regexp_full_match({t}, '{P.DECIMAL_LITERAL[1:-1]}') THEN TRY_CAST({t} AS DOUBLE) END"
-    return f"COALESCE(CASE WHEN contains({t}, ':') THEN {clock} ELSE {plain} END, 0.0)"
+    return f"CASE WHEN contains({t}, ':') THEN {clock} ELSE {plain} END"
+
+
+def _sql_minutes(c: str) -> str:
+    return f"COALESCE({_sql_minutes_or_null(c)}, 0.0)"
 
 
 def _sql_visits(c: str) -> str:
@@ -239,3 +243,79 @@ def _clean_sales_sql() -> str:
 # DuckDB SQL stating what the cleaned sales table holds, over a view named
 # invoice_lines; used to test clean_invoice_lines and every analysis built on it.
 CLEAN_INVOICE_LINES_SQL = _clean_sales_sql()
+
+
+def _with_clean(select: str) -> str:
+    return f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL})\n{select}"
+
+
+_RAW_LIST = ", ".join(RAW_COLUMNS)
+
+# Each distinct raw date text and the date it denotes.
+PARSE_SALE_DATES_SQL = (
+    f"SELECT invoice_date, {_sql_date('invoice_date')} AS sale_date "
+    "FROM (SELECT DISTINCT invoice_date FROM invoice_lines)"
+)
+
+# Each measure column's distinct raw text and its number, 0 when unparseable.
+COERCE_MEASURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, raw, COALESCE({_sql_number('raw', 'DOUBLE')}, 0.0) AS value "
+    f"FROM (SELECT DISTINCT {c} AS raw FROM invoice_lines)"
+    for c in MEASURE_COLUMNS
+)
+
+# Each distinct visit-frequency text and its number of visits.
+PARSE_VISIT_FREQUENCY_SQL = (
+    f"SELECT visit_frequency, {_sql_visits('visit_frequency')} AS visits "
+    "FROM (SELECT DISTINCT visit_frequency FROM invoice_lines)"
+)
+
+# Each distinct call-duration text and its minutes.
+PARSE_CALL_DURATION_SQL = (
+    f"SELECT avg_call_duration, {_sql_minutes('avg_call_duration')} AS minutes "
+    "FROM (SELECT DISTINCT avg_call_duration FROM invoice_lines)"
+)
+
+
+def _sql_missing(c: str) -> str:
+    return f"({_sql_present(c)}) IS NULL"
+
+
+# Raw lines that cleaning drops, with the first reason that applies.
+CLEANING_REJECTS_SQL = f"""SELECT {_RAW_LIST}, CASE
+    WHEN ({_sql_date('invoice_date')}) IS NULL THEN 'bad_date'
+    WHEN {_sql_missing('store_id')} THEN 'missing_store'
+    WHEN {_sql_missing('product')} THEN 'missing_product' END AS reject_reason
+FROM invoice_lines
+WHERE ({_sql_date('invoice_date')}) IS NULL OR {_sql_missing('store_id')} OR {_sql_missing('product')}"""
+
+_SQL_PARSED = {
+    "invoice_date": lambda c: f"({_sql_date(c)}) IS NOT NULL",
+    "avg_call_duration": lambda c: f"({_sql_minutes_or_null(c)}) IS NOT NULL",
+    "visit_frequency": lambda c: (
+        f"regexp_full_match(regexp_extract(COALESCE({_sql_present(c)}, ''), '[0-9.]+', 0), "
+        f"'{P.PLAIN_NUMBER[1:-1]}')"
+    ),
+    "qty": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
+    "rate": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "line_total": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "invoice_total": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "store_latitude": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
+    "store_longitude": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
+}
+
+# Per parsed raw column: rows, missing, unparseable and parsed counts.
+CLEANING_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, "
+    f"count(*) FILTER (WHERE {_sql_missing(c)})::BIGINT AS missing, "
+    f"(count(*) - count(*) FILTER (WHERE {_sql_missing(c)}) - count(*) FILTER (WHERE NOT {_sql_missing(c)} AND COALESCE({ok(c)}, false)))::BIGINT AS unparseable, "
+    f"count(*) FILTER (WHERE NOT {_sql_missing(c)} AND COALESCE({ok(c)}, false))::BIGINT AS parsed "
+    "FROM invoice_lines"
+    for c, ok in _SQL_PARSED.items()
+)
+
+# Raw lines occurring more than once, with their number of copies.
+DUPLICATE_LINES_SQL = (
+    f"SELECT {_RAW_LIST}, count(*)::BIGINT AS copies FROM invoice_lines "
+    f"GROUP BY {_RAW_LIST} HAVING count(*) > 1"
+)

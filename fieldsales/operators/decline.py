@@ -18,6 +18,7 @@ from fieldsales.config import (
     PRIORITY_CRITICAL, Thresholds,
 )
 from fieldsales.functions.scoped import attach
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.functions.text import money, sentence
 from fieldsales.operators.periods import (
     all_present, consecutive_periods, grain_rows, latest_periods,
@@ -111,12 +112,13 @@ def as_findings(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     })
     text = F.when(
         full_drop,
-        sentence("No sales in ", F.col("current_period"), " after ", money(prev),
+        sentence("No sales in ", F.col("current_period"), " after ", money(F.col("prev_sales")),
                  " in ", F.col("previous_period"), "."),
     ).otherwise(
         sentence("Sales fell ", F.format_number(F.abs(F.col("pct_change")), 1), "% from ",
-                 money(prev), " in ", F.col("previous_period"), " to ", money(cur), " in ",
-                 F.col("current_period"), ", a loss of ", money(impact), "."),
+                 money(F.col("prev_sales")), " in ", F.col("previous_period"), " to ",
+                 money(F.col("curr_sales")), " in ", F.col("current_period"), ", a loss of ",
+                 money(F.col("impact")), "."),
     )
     described = described.withColumn("reason_description", text)
     for c in FINDINGS_COLUMNS:
@@ -231,3 +233,141 @@ def decline_by_store_product(
                             thresholds=thresholds)
     attrs = profiles.select(*by, "store_id", *STORE_ATTRIBUTES)
     return as_findings(groups.join(attrs, [*by, "store_id"], "left"), by)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements that state what the decline queries return, over a view
+# named invoice_lines. They re-derive everything from the raw lines.
+
+def _sql_keys(keys=DECLINE_KEYS) -> str:
+    return ", ".join(keys)
+
+
+def _sql_decline(pairs_cte: str, keys=DECLINE_KEYS, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> str:
+    """CTEs grains, pairs, lines, groups, live, kept, findings for the pairs given by ``pairs_cte``."""
+    k = _sql_keys(keys)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    t = thresholds
+    analysis = "CASE period_type " + " ".join(
+        f"WHEN '{g.period_type}' THEN '{g.analysis_type}'" for g in GRAINS) + " END"
+    return f"""sales AS ({CLEAN_INVOICE_LINES_SQL}),
+grains AS (
+  SELECT *, 'Monthly' AS period_type, month AS period FROM sales
+  UNION ALL SELECT *, 'Quarterly' AS period_type, quarter AS period FROM sales
+  UNION ALL SELECT *, 'Yearly' AS period_type, CAST(year AS VARCHAR) AS period FROM sales),
+labels AS (SELECT DISTINCT period_type, period FROM grains),
+ordered AS (
+  SELECT period_type, period,
+         row_number() OVER (PARTITION BY period_type ORDER BY period DESC) AS rn,
+         lag(period) OVER (PARTITION BY period_type ORDER BY period) AS before
+  FROM labels),
+latest AS (
+  SELECT period_type,
+         max(period) FILTER (WHERE rn = 2) AS previous_period,
+         max(period) FILTER (WHERE rn = 1) AS current_period
+  FROM ordered GROUP BY period_type),
+pairs AS ({pairs_cte}),
+lines AS (
+  SELECT g.*, p.previous_period, p.current_period, g.period = p.current_period AS is_cur
+  FROM grains g JOIN pairs p
+    ON g.period_type = p.period_type AND g.period IN (p.previous_period, p.current_period)
+  WHERE {present}),
+groups AS (
+  SELECT period_type, previous_period, current_period, {k},
+         COALESCE(SUM(line_total) FILTER (WHERE NOT is_cur), 0) AS prev,
+         COALESCE(SUM(line_total) FILTER (WHERE is_cur), 0) AS cur,
+         COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cur) AS prev_invoices,
+         COUNT(DISTINCT invoice_no) FILTER (WHERE is_cur) AS cur_invoices,
+         bool_or(is_cur) AS has_cur, bool_or(NOT is_cur) AS has_prev
+  FROM lines GROUP BY period_type, previous_period, current_period, {k}),
+live AS (
+  SELECT period_type, previous_period, current_period FROM groups
+  GROUP BY period_type, previous_period, current_period
+  HAVING bool_or(has_cur) AND bool_or(has_prev)),
+kept AS (
+  SELECT g.* FROM groups g JOIN live USING (period_type, previous_period, current_period)
+  WHERE prev >= {t.min_prev_period_sales}
+    AND greatest(prev_invoices, cur_invoices) >= {t.min_period_invoices}
+    AND (cur = 0 OR (cur - prev) * 100 <= {t.critical_decline_pct} * prev)),
+rounded AS (
+  SELECT *,
+         round_even(prev, 0)::DOUBLE AS prev_sales,
+         round_even(cur, 0)::DOUBLE AS curr_sales,
+         round_even((cur::DOUBLE - prev::DOUBLE) / prev::DOUBLE * 100, 1) AS pct_change,
+         round_even(abs(cur - prev), 0)::DOUBLE AS impact
+  FROM kept),
+findings AS (
+  SELECT store_id, store_name, region, regional_manager, salesperson_name, product,
+         CASE WHEN cur = 0 THEN '{FULL_DROP}' ELSE '{CRITICAL_DECLINE}' END AS reason_type,
+         period_type, '{ISSUE}' AS observation_type,
+         previous_period AS prev_period, current_period AS curr_period,
+         prev_sales, curr_sales, pct_change, impact,
+         {analysis} AS analysis_type,
+         CASE WHEN cur = 0
+              THEN 'No sales in ' || current_period || ' after ' || format('{{:,.0f}}', prev_sales)
+                   || ' in ' || previous_period || '.'
+              ELSE 'Sales fell ' || format('{{:,.1f}}', abs(pct_change)) || '% from '
+                   || format('{{:,.0f}}', prev_sales) || ' in ' || previous_period || ' to '
+                   || format('{{:,.0f}}', curr_sales) || ' in ' || current_period
+                   || ', a loss of ' || format('{{:,.0f}}', impact) || '.'
+         END AS reason_description,
+         '{PRIORITY_CRITICAL}' AS priority, store_latitude, store_longitude, salesperson_code
+  FROM rounded)"""
+
+
+_FINDINGS_LIST = ", ".join(FINDINGS_COLUMNS)
+
+# Declines between the two latest observed years.
+YEARLY_DECLINE_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE period_type = 'Yearly' AND previous_period IS NOT NULL")
+    + f"\nSELECT {_FINDINGS_LIST} FROM findings"
+)
+
+# Declines from 2023 to 2024 at the yearly grain.
+PERIOD_DECLINE_SQL = (
+    "WITH " + _sql_decline("SELECT 'Yearly' AS period_type, '2023' AS previous_period, '2024' AS current_period")
+    + f"\nSELECT {_FINDINGS_LIST} FROM findings"
+)
+
+# Declines for the latest month, quarter and year, one per store, product and grain.
+DECLINE_FINDINGS_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE previous_period IS NOT NULL")
+    + f""",
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY store_id, product, analysis_type
+    ORDER BY CASE WHEN reason_type = '{FULL_DROP}' THEN 0 ELSE 1 END, impact DESC,
+             store_name, region, regional_manager, salesperson_name, salesperson_code,
+             store_latitude, store_longitude) AS rn
+  FROM findings)
+SELECT {_FINDINGS_LIST} FROM ranked WHERE rn = 1"""
+)
+
+# Compared periods per grain and the decline rows found before de-duplication.
+PERIOD_SUMMARY_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE previous_period IS NOT NULL")
+    + """,
+counts AS (SELECT period_type, count(*) AS n FROM findings GROUP BY period_type)
+SELECT l.period_type,
+       CASE WHEN l.previous_period IS NOT NULL THEN l.previous_period END AS previous_period,
+       CASE WHEN l.previous_period IS NOT NULL THEN l.current_period END AS current_period,
+       CASE WHEN l.previous_period IS NOT NULL THEN COALESCE(c.n, 0) END::BIGINT AS critical_rows,
+       CASE WHEN l.previous_period IS NULL THEN CASE l.period_type
+            WHEN 'Monthly' THEN 'Need ≥ 2 months' WHEN 'Quarterly' THEN 'Need ≥ 2 quarters'
+            ELSE 'Need ≥ 2 years' END END AS note
+FROM latest l LEFT JOIN counts c USING (period_type)"""
+)
+
+# Declines for every pair of consecutive observed periods of each grain.
+DECLINE_HISTORY_SQL = (
+    "WITH " + _sql_decline(
+        "SELECT period_type, before AS previous_period, period AS current_period "
+        "FROM ordered WHERE before IS NOT NULL")
+    + f"\nSELECT {_FINDINGS_LIST} FROM findings"
+)
+
+# Latest and second-latest observed label of each grain.
+LATEST_PERIODS_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE false")
+    + "\nSELECT period_type, previous_period, current_period FROM latest"
+)

@@ -12,11 +12,12 @@ from fieldsales.operators.cross_sell import cross_sell_findings
 from fieldsales.operators.decline import decline_findings
 from fieldsales.schema import DISPLAY_COLUMNS, FINDINGS_COLUMNS, FINDINGS_SCHEMA
 
-# Display order of findings: impact first, then a total order on the key.
-FINDINGS_ORDER = (
-    F.col("impact").desc(), F.col("store_id").asc(), F.col("product").asc(),
-    F.col("analysis_type").asc(), F.col("reason_type").asc(),
-)
+def findings_order() -> list:
+    """Display order of findings: impact first, then a total order on the key."""
+    return [
+        F.col("impact").desc(), F.col("store_id").asc(), F.col("product").asc(),
+        F.col("analysis_type").asc(), F.col("reason_type").asc(),
+    ]
 
 
 def combined_findings(
@@ -44,7 +45,7 @@ def combined_findings(
 
 def ranked(findings: DataFrame) -> DataFrame:
     """Findings in display order (for output only)."""
-    return findings.orderBy(*FINDINGS_ORDER)
+    return findings.orderBy(*findings_order())
 
 
 def filtered_findings(
@@ -93,8 +94,8 @@ def findings_page(findings: DataFrame, page: int = 1, page_size: int = 200) -> D
     """
     if page < 1:
         raise ValueError("page numbers start at 1")
-    upto = findings.orderBy(*FINDINGS_ORDER).limit(page * page_size)
-    numbered = upto.withColumn("row_number", F.row_number().over(Window.orderBy(*FINDINGS_ORDER)).cast("bigint"))
+    upto = findings.orderBy(*findings_order()).limit(page * page_size)
+    numbered = upto.withColumn("row_number", F.row_number().over(Window.orderBy(*findings_order())).cast("bigint"))
     return numbered.where(F.col("row_number") > (page - 1) * page_size).select("row_number", *DISPLAY_COLUMNS)
 
 

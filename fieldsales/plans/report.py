@@ -20,7 +20,7 @@ from fieldsales.operators import benchmarks as B
 from fieldsales.operators.cleaning import clean_invoice_lines
 from fieldsales.operators.cross_sell import cross_sell_findings
 from fieldsales.operators.decline import decline_findings
-from fieldsales.operators.findings import FINDINGS_ORDER, combined_findings
+from fieldsales.operators.findings import combined_findings, findings_order
 from fieldsales.operators.scoping import role_filter, scoped_sales
 from fieldsales.schema import FINDINGS_COLUMNS
 from fieldsales.sources import storage
@@ -102,14 +102,17 @@ def run_manifest(
     )
 
 
-DIGEST_ORDERS = {
-    "Combined": list(FINDINGS_ORDER),
-    "Revenue Growth Gaps": [F.col("gap").desc(), F.col("region").asc(), F.col("product").asc()],
-    "Under-Serviced Stores": [F.col("est_uplift").desc()] + [F.col(c).asc() for c in B.SERVICE_KEYS],
-    "High Potential Regions": [F.col("rev_per_invoice").desc_nulls_last(), F.col("region").asc()],
-    "Visit Optimisation": [F.col("visit_gap").desc()] + [F.col(c).asc() for c in B.VISIT_KEYS],
-    "Salesperson Productivity": [F.col("productivity_gap").desc()] + [F.col(c).asc() for c in B.SALES_KEYS],
-}
+def digest_orders() -> dict[str, list]:
+    """Display order of each table in the digest."""
+    return {
+        "Combined": findings_order(),
+        "Revenue Growth Gaps": [F.col("gap").desc(), F.col("region").asc(), F.col("product").asc()],
+        "Under-Serviced Stores": [F.col("est_uplift").desc()] + [F.col(c).asc() for c in B.SERVICE_KEYS],
+        "High Potential Regions": [F.col("rev_per_invoice").desc_nulls_last(), F.col("region").asc()],
+        "Visit Optimisation": [F.col("visit_gap").desc()] + [F.col(c).asc() for c in B.VISIT_KEYS],
+        "Salesperson Productivity": [F.col("productivity_gap").desc()]
+        + [F.col(c).asc() for c in B.SALES_KEYS],
+    }
 
 
 def report_digest(sales: DataFrame, rows: int = 50, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -120,7 +123,7 @@ def report_digest(sales: DataFrame, rows: int = 50, thresholds: Thresholds = DEF
     """
     tables = dict(report_tables(sales, thresholds=thresholds))
     parts = []
-    for name, order in DIGEST_ORDERS.items():
+    for name, order in digest_orders().items():
         top = tables[name].orderBy(*order).limit(rows)
         parts.append(top.select(
             F.lit(name).alias("table_name"),

@@ -57,9 +57,12 @@ def read_snapshot(spark: SparkSession, path: str, years: Sequence[int] = ()) ->
 
 
 # CSV options that let every finding survive a round trip: nulls are written as
-# nothing and read back as null, empty text is quoted, and fields with commas,
-# quotes or line breaks are quoted with doubled quotes.
+# nothing and read back as null, empty text is quoted, fields with commas,
+# quotes or line breaks are quoted with doubled quotes, and surrounding spaces
+# are kept (the writer would otherwise trim them).
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "quote": '"',
     "escape": '"',
