@@ -18,6 +18,7 @@ from fieldsales.config import (
 )
 from fieldsales.functions.quantiles import approx_quantile, exact_median, exact_quantile
 from fieldsales.functions.scoped import attach, combine
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.operators.periods import all_present
 
 
@@ -301,3 +302,132 @@ def top_productivity_gaps(sales: DataFrame, n: int = 12) -> DataFrame:
     sp = salesperson_productivity(sales)
     order = [F.col("productivity_gap").desc()] + [F.col(c).asc_nulls_last() for c in SALES_KEYS]
     return _top(sp, n, order, [*SALES_KEYS, "productivity_gap"])
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named invoice_lines stating what the peer
+# analyses return; medians are DuckDB's exact interpolated quantiles.
+
+def _sql_common(t: Thresholds = DEFAULT_THRESHOLDS) -> str:
+    return f"""sales AS ({CLEAN_INVOICE_LINES_SQL}),
+cells AS (
+  SELECT region, product, sum(line_total)::DOUBLE AS revenue, count(DISTINCT invoice_no)::BIGINT AS invoices
+  FROM sales WHERE region IS NOT NULL GROUP BY region, product),
+cell_median AS (SELECT median(revenue) AS m FROM cells),
+growth AS (
+  SELECT region, product, revenue, invoices, greatest(m - revenue, 0) AS gap, '{REVENUE_GROWTH}' AS opportunity_type
+  FROM cells, cell_median),
+stores AS (
+  SELECT store_id, store_name, region, regional_manager,
+         count(DISTINCT invoice_no)::BIGINT AS invoices, sum(line_total)::DOUBLE AS revenue
+  FROM sales WHERE store_id IS NOT NULL AND store_name IS NOT NULL AND region IS NOT NULL
+    AND regional_manager IS NOT NULL
+  GROUP BY store_id, store_name, region, regional_manager),
+store_quartile AS (SELECT quantile_cont(invoices, {t.service_quantile}) AS p FROM stores),
+per_invoice AS (
+  SELECT sum(line_total)::DOUBLE / greatest(count(DISTINCT invoice_no), 1) AS a FROM sales),
+service AS (
+  SELECT store_id, store_name, region, regional_manager, invoices, revenue,
+         greatest(p - invoices, 0) AS gap_invoices, greatest(p - invoices, 0) * a AS est_uplift
+  FROM stores, store_quartile, per_invoice),
+regions AS (
+  SELECT region, sum(line_total)::DOUBLE AS revenue, count(DISTINCT invoice_no)::BIGINT AS invoices,
+         count(DISTINCT store_id)::BIGINT AS stores
+  FROM sales WHERE region IS NOT NULL GROUP BY region),
+region_rows AS (
+  SELECT region, revenue, invoices, stores,
+         CASE WHEN invoices > 0 THEN revenue / invoices END AS rev_per_invoice,
+         '{HIGH_POTENTIAL_REGION}' AS opportunity_type
+  FROM regions),
+visit_groups AS (
+  SELECT store_id, store_name, region, avg(visit_frequency) AS avg_visit_freq,
+         sum(line_total)::DOUBLE AS revenue
+  FROM sales WHERE store_id IS NOT NULL AND store_name IS NOT NULL AND region IS NOT NULL
+  GROUP BY store_id, store_name, region),
+visit_medians AS (SELECT median(avg_visit_freq) AS mf, median(revenue) AS mr FROM visit_groups),
+visits AS (
+  SELECT store_id, store_name, region, avg_visit_freq, revenue,
+         greatest(mf - avg_visit_freq, 0) AS visit_gap,
+         CASE WHEN avg_visit_freq < mf AND revenue > mr THEN '{PRIORITY_HIGH}' ELSE '{PRIORITY_NORMAL}' END AS priority
+  FROM visit_groups, visit_medians),
+people AS (
+  SELECT salesperson_code, salesperson_name, region, regional_manager,
+         sum(line_total)::DOUBLE AS revenue, avg(call_minutes) AS avg_call,
+         count(DISTINCT store_id)::BIGINT AS stores
+  FROM sales WHERE salesperson_code IS NOT NULL AND salesperson_name IS NOT NULL
+    AND region IS NOT NULL AND regional_manager IS NOT NULL
+  GROUP BY salesperson_code, salesperson_name, region, regional_manager),
+people_rates AS (
+  SELECT *, CASE WHEN avg_call = 0 THEN 0.0 ELSE revenue / avg_call END AS rev_per_call_min FROM people),
+rate_median AS (SELECT median(rev_per_call_min) AS md FROM people_rates),
+productivity AS (
+  SELECT salesperson_code, salesperson_name, region, regional_manager, revenue, avg_call, stores,
+         rev_per_call_min, greatest(md - rev_per_call_min, 0) AS productivity_gap
+  FROM people_rates, rate_median)"""
+
+
+def _sql(select: str) -> str:
+    return f"WITH {_sql_common()}\n{select}"
+
+
+# Region-product cells below the median cell.
+REVENUE_GROWTH_SQL = _sql("SELECT * FROM growth WHERE gap > 0")
+# Stores below the lower quartile of invoices, with the revenue the gap may bring.
+UNDER_SERVICED_SQL = _sql("SELECT * FROM service WHERE gap_invoices > 0")
+# Revenue, invoices, stores and revenue per invoice of every region.
+HIGH_POTENTIAL_REGIONS_SQL = _sql("SELECT * FROM region_rows")
+# The three regions with the highest revenue per invoice.
+TOP_REGIONS_SQL = _sql(
+    "SELECT rank::INTEGER AS rank, region, rev_per_invoice FROM ("
+    "SELECT row_number() OVER (ORDER BY rev_per_invoice DESC NULLS LAST, region) AS rank, region, rev_per_invoice "
+    "FROM region_rows) WHERE rank <= 3"
+)
+# Stores visited less than the median store.
+VISIT_OPTIMISATION_SQL = _sql("SELECT * FROM visits")
+# Revenue per call minute per salesperson and the gap to the median.
+SALESPERSON_PRODUCTIVITY_SQL = _sql("SELECT * FROM productivity")
+# The benchmarks of the five peer analyses in one row.
+PEER_BENCHMARKS_SQL = _sql(
+    "SELECT (SELECT m FROM cell_median) AS median_cell_revenue, (SELECT p FROM store_quartile)::DOUBLE AS "
+    "p25_store_invoices, (SELECT a FROM per_invoice) AS revenue_per_invoice, (SELECT mf FROM visit_medians) AS "
+    "median_visit_freq, (SELECT mr FROM visit_medians) AS median_store_revenue, (SELECT md FROM rate_median) AS "
+    "median_rev_per_call_min"
+)
+# Headline numbers of the five peer analyses.
+SCOPE_SUMMARY_SQL = _sql(
+    "SELECT (SELECT COALESCE(sum(gap), 0.0) FROM growth WHERE gap > 0) AS total_revenue_gap, "
+    "(SELECT count(DISTINCT region) FROM growth WHERE gap > 0)::BIGINT AS gap_regions, "
+    "(SELECT count(DISTINCT product) FROM growth WHERE gap > 0)::BIGINT AS gap_products, "
+    "(SELECT COALESCE(sum(est_uplift), 0.0) FROM service WHERE gap_invoices > 0) AS total_uplift, "
+    "(SELECT count(*) FROM service WHERE gap_invoices > 0)::BIGINT AS under_serviced_stores, "
+    "(SELECT region FROM region_rows ORDER BY rev_per_invoice DESC NULLS LAST, region LIMIT 1) AS best_region, "
+    "(SELECT rev_per_invoice FROM region_rows ORDER BY rev_per_invoice DESC NULLS LAST, region LIMIT 1) "
+    "AS best_rev_per_invoice, "
+    "(SELECT count(*) FROM visits WHERE priority = 'High')::BIGINT AS high_priority_stores, "
+    "(SELECT count(*) FROM productivity WHERE productivity_gap > "
+    "(SELECT median(productivity_gap) FROM productivity))::BIGINT AS below_median_salespeople"
+)
+# The twelve largest revenue gaps, zero gaps included.
+TOP_REVENUE_GAPS_SQL = _sql(
+    "SELECT rank::INTEGER AS rank, region, product, gap FROM (SELECT row_number() OVER "
+    "(ORDER BY gap DESC, region NULLS LAST, product NULLS LAST) AS rank, * FROM growth) WHERE rank <= 12"
+)
+# The ten largest estimated uplifts, zero gaps included.
+TOP_UNDER_SERVICED_SQL = _sql(
+    "SELECT rank::INTEGER AS rank, store_id, store_name, region, regional_manager, est_uplift FROM ("
+    "SELECT row_number() OVER (ORDER BY est_uplift DESC, store_id NULLS LAST, store_name NULLS LAST, "
+    "region NULLS LAST, regional_manager NULLS LAST) AS rank, * FROM service) WHERE rank <= 10"
+)
+# The twelve largest visit gaps.
+TOP_VISIT_GAPS_SQL = _sql(
+    "SELECT rank::INTEGER AS rank, store_id, store_name, region, visit_gap, priority FROM ("
+    "SELECT row_number() OVER (ORDER BY visit_gap DESC, store_id NULLS LAST, store_name NULLS LAST, "
+    "region NULLS LAST) AS rank, * FROM visits) WHERE rank <= 12"
+)
+# The twelve largest productivity gaps.
+TOP_PRODUCTIVITY_GAPS_SQL = _sql(
+    "SELECT rank::INTEGER AS rank, salesperson_code, salesperson_name, region, regional_manager, "
+    "productivity_gap FROM (SELECT row_number() OVER (ORDER BY productivity_gap DESC, salesperson_code NULLS LAST, "
+    "salesperson_name NULLS LAST, region NULLS LAST, regional_manager NULLS LAST) AS rank, * FROM productivity) "
+    "WHERE rank <= 12"
+)

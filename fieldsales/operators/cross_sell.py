@@ -19,6 +19,7 @@ from fieldsales.config import (
 )
 from fieldsales.functions.scoped import attach
 from fieldsales.functions.text import money, sentence
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.schema import FINDINGS_COLUMNS, STORE_ATTRIBUTES
 
 
@@ -162,7 +163,7 @@ def missing_products(
         "impact": impact,
         "reason_description": sentence(
             F.col("product"), " sells in ", F.col("product_stores"),
-            " stores at an average of ", money(F.col("m")),
+            " stores at an average of ", money(F.bround(F.col("m"), 0)),
             " per line but this store has never bought it; estimated uplift ", money(impact), ".",
         ),
     })
@@ -202,7 +203,7 @@ def bundle_opportunities(
         )).alias("h"),
     ).select(*by, "store_id", "h.product", "h.partner", "pair_invoices", "store_invoices", "impact")
     attrs = profiles.select(*by, "store_id", *STORE_ATTRIBUTES)
-    share = F.format_number(k.cast("double") / n * 100, 1)
+    share = F.format_number(F.bround(k.cast("double") / n * 100, 1), 1)
     out = halves.join(attrs, [*by, "store_id"], "left").withColumns({
         **_constants(BUNDLE, F.lit(NOT_APPLICABLE)),
         "reason_description": sentence(
@@ -228,3 +229,111 @@ def cross_sell_findings(
         F.max(F.struct(F.col("impact"), *[F.col(c) for c in rest])).alias("b")
     )
     return best.select(*by, *[F.col(c) if c in keys else F.col(f"b.{c}").alias(c) for c in FINDINGS_COLUMNS])
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over a view named invoice_lines that state what the
+# cross-sell queries return, by brute force (self-joins, window ranking).
+
+def _sql_common(t: Thresholds = DEFAULT_THRESHOLDS, with_sales: bool = True) -> str:
+    """CTEs of the cross-sell statements; ``with_sales`` adds the cleaned sales CTE."""
+    sales_cte = f"sales AS ({CLEAN_INVOICE_LINES_SQL}),\n" if with_sales else ""
+    attrs_order = ", ".join(f"{c} NULLS LAST" for c in STORE_ATTRIBUTES)
+    attrs = ", ".join(STORE_ATTRIBUTES)
+    return sales_cte + f"""first_lines AS (
+  SELECT store_id, {attrs},
+         row_number() OVER (PARTITION BY store_id ORDER BY sale_date, invoice_no NULLS LAST, {attrs_order}) AS rn
+  FROM sales),
+profiles AS (
+  SELECT f.store_id, {", ".join("f." + c for c in STORE_ATTRIBUTES)}, a.first_sale_date, a.invoices, a.lines
+  FROM first_lines f JOIN (
+    SELECT store_id, min(sale_date) AS first_sale_date,
+           count(DISTINCT invoice_no)::BIGINT AS invoices, count(*)::BIGINT AS lines
+    FROM sales GROUP BY store_id) a USING (store_id)
+  WHERE f.rn = 1),
+latest_sale_month AS (SELECT max(month) AS latest_month FROM sales),
+stats AS (
+  SELECT product, count(*)::BIGINT AS lines, sum(line_total)::DOUBLE / count(*) AS mean_line_value,
+         count(DISTINCT store_id)::BIGINT AS stores, max(month) AS last_month,
+         COALESCE(max(month) = (SELECT latest_month FROM latest_sale_month), false) AS sold_in_latest_month
+  FROM sales GROUP BY product),
+items AS (SELECT DISTINCT store_id, invoice_no, product FROM sales WHERE invoice_no IS NOT NULL),
+store_n AS (SELECT store_id, count(DISTINCT invoice_no)::BIGINT AS store_invoices FROM items GROUP BY store_id),
+pair_counts AS (
+  SELECT a.store_id, a.product AS product_a, b.product AS product_b, count(*)::BIGINT AS pair_invoices
+  FROM items a JOIN items b ON a.store_id = b.store_id AND a.invoice_no = b.invoice_no AND a.product < b.product
+  GROUP BY a.store_id, a.product, b.product),
+store_pairs AS (SELECT p.*, n.store_invoices FROM pair_counts p JOIN store_n n USING (store_id)),
+missing AS (
+  SELECT s.store_id, {", ".join("s." + c for c in STORE_ATTRIBUTES)}, p.product, p.stores AS product_stores,
+         p.mean_line_value AS m, s.invoices AS n, p.last_month AS latest_month,
+         round_even(p.mean_line_value * s.invoices * {t.missing_product_adoption}, 0) AS impact
+  FROM profiles s, stats p
+  WHERE s.invoices >= {t.min_store_invoices} AND p.sold_in_latest_month
+    AND p.stores >= {t.min_product_stores} AND p.mean_line_value >= {t.min_product_mean}
+    AND NOT EXISTS (SELECT 1 FROM sales x WHERE x.store_id = s.store_id AND x.product = p.product)),
+missing_findings AS (
+  SELECT store_id, store_name, region, regional_manager, salesperson_name, product,
+         '{MISSING_PRODUCT}' AS reason_type, '{NOT_APPLICABLE}' AS period_type, '{OPPORTUNITY}' AS observation_type,
+         '{NOT_APPLICABLE}' AS prev_period, latest_month AS curr_period,
+         0.0::DOUBLE AS prev_sales, 0.0::DOUBLE AS curr_sales, 0.0::DOUBLE AS pct_change, impact,
+         '{CROSS_SELLING}' AS analysis_type,
+         product || ' sells in ' || product_stores || ' stores at an average of '
+           || format('{{:,.0f}}', round_even(m, 0)) || ' per line but this store has never bought it; estimated uplift '
+           || format('{{:,.0f}}', impact) || '.' AS reason_description,
+         '{PRIORITY_HIGH}' AS priority, store_latitude, store_longitude, salesperson_code
+  FROM missing),
+scored AS (
+  SELECT p.*, round_even((ma.mean_line_value + mb.mean_line_value) * (p.store_invoices - p.pair_invoices)
+                         * {t.bundle_conversion}, 0) AS impact
+  FROM store_pairs p
+  JOIN stats ma ON ma.product = p.product_a
+  JOIN stats mb ON mb.product = p.product_b
+  WHERE p.store_invoices >= {t.min_store_invoices} AND p.pair_invoices >= {t.min_pair_invoices}
+    AND p.pair_invoices >= {t.min_pair_share} * p.store_invoices),
+halves AS (
+  SELECT store_id, product_a AS product, product_b AS partner, pair_invoices, store_invoices, impact
+  FROM scored WHERE impact >= {t.min_bundle_impact}
+  UNION ALL
+  SELECT store_id, product_b, product_a, pair_invoices, store_invoices, impact
+  FROM scored WHERE impact >= {t.min_bundle_impact}),
+bundle_rows AS (
+  SELECT h.store_id, {", ".join("pr." + c for c in STORE_ATTRIBUTES)}, h.product, h.partner,
+         h.pair_invoices, h.store_invoices, h.impact
+  FROM halves h LEFT JOIN profiles pr USING (store_id)),
+bundle_findings AS (
+  SELECT store_id, store_name, region, regional_manager, salesperson_name, product,
+         '{BUNDLE}' AS reason_type, '{NOT_APPLICABLE}' AS period_type, '{OPPORTUNITY}' AS observation_type,
+         '{NOT_APPLICABLE}' AS prev_period, '{NOT_APPLICABLE}' AS curr_period,
+         0.0::DOUBLE AS prev_sales, 0.0::DOUBLE AS curr_sales, 0.0::DOUBLE AS pct_change, impact,
+         '{CROSS_SELLING}' AS analysis_type,
+         product || ' and ' || partner || ' are bought together on ' || pair_invoices || ' of '
+           || store_invoices || ' invoices (' || format('{{:,.1f}}', round_even(pair_invoices::DOUBLE / store_invoices * 100, 1))
+           || '%); bundling them on the rest could add ' || format('{{:,.0f}}', impact) || '.' AS reason_description,
+         '{PRIORITY_HIGH}' AS priority, store_latitude, store_longitude, salesperson_code,
+         partner, pair_invoices, store_invoices
+  FROM bundle_rows),
+cross_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product, reason_type
+                               ORDER BY impact DESC, reason_description DESC) AS rn
+  FROM (SELECT {", ".join(FINDINGS_COLUMNS)} FROM missing_findings
+        UNION ALL SELECT {", ".join(FINDINGS_COLUMNS)} FROM bundle_findings)),
+cross_findings AS (SELECT {", ".join(FINDINGS_COLUMNS)} FROM cross_ranked WHERE rn = 1)"""
+
+
+def _sql(select: str) -> str:
+    return f"WITH {_sql_common()}\n{select}"
+
+
+# One profile per store from its earliest line.
+STORE_PROFILES_SQL = _sql("SELECT * FROM profiles")
+# Mean line value, reach and latest-month sales per product.
+PRODUCT_STATS_SQL = _sql("SELECT * FROM stats")
+# Invoices containing each product pair per store.
+BASKET_PAIR_COUNTS_SQL = _sql("SELECT store_id, product_a, product_b, pair_invoices, store_invoices FROM store_pairs")
+# Valuable, widely stocked products a busy store never bought.
+MISSING_PRODUCTS_SQL = _sql("SELECT * FROM missing_findings")
+# Pairs bought together often enough, one row per member.
+BUNDLE_OPPORTUNITIES_SQL = _sql("SELECT * FROM bundle_findings")
+# Missing products and bundles, best row per store, product and reason.
+CROSS_SELL_FINDINGS_SQL = _sql("SELECT * FROM cross_findings")

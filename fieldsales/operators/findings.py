@@ -115,3 +115,57 @@ __all__ = [
     "FINDINGS_COLUMNS", "combined_findings", "ranked", "filtered_findings", "findings_summary",
     "product_impact", "top_impact_products", "findings_page", "store_findings_rollup",
 ]
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _combined_sql() -> str:
+    from fieldsales.operators import cross_sell, decline
+
+    dec = decline.DECLINE_FINDINGS_SQL
+    body = dec[len("WITH "):dec.rindex("SELECT ")]
+    cross = cross_sell._sql_common(with_sales=False)
+    cols = ", ".join(FINDINGS_COLUMNS)
+    return (
+        f"WITH {body.rstrip()},\n{cross},\n"
+        f"combined AS (SELECT {cols} FROM ranked WHERE rn = 1 UNION ALL SELECT {cols} FROM cross_findings)"
+    )
+
+
+_COMBINED = _combined_sql()
+
+# Decline and cross-sell findings in one table.
+COMBINED_FINDINGS_SQL = f"{_COMBINED}\nSELECT * FROM combined"
+# Findings of region North.
+FILTERED_FINDINGS_SQL = f"{_COMBINED}\nSELECT * FROM combined WHERE region = 'North'"
+# Counts describing the combined findings.
+FINDINGS_SUMMARY_SQL = (
+    f"{_COMBINED}\nSELECT count(*)::BIGINT AS findings, count(DISTINCT store_id)::BIGINT AS stores, "
+    "count(DISTINCT product)::BIGINT AS products, count(*) FILTER (WHERE starts_with(analysis_type, 'Period'))"
+    "::BIGINT AS period_rows, count(*) FILTER (WHERE analysis_type = 'Cross Selling')::BIGINT AS cross_rows "
+    "FROM combined"
+)
+# Summed impact and findings per product.
+PRODUCT_IMPACT_SQL = (
+    f"{_COMBINED}\nSELECT product, sum(impact) AS total_impact, count(*)::BIGINT AS findings "
+    "FROM combined GROUP BY product"
+)
+# The ten products with the highest summed impact.
+TOP_IMPACT_PRODUCTS_SQL = (
+    f"{_COMBINED}\nSELECT rank::INTEGER AS rank, product, total_impact FROM (SELECT row_number() OVER "
+    "(ORDER BY total_impact DESC, product) AS rank, product, total_impact FROM (SELECT product, "
+    "sum(impact) AS total_impact FROM combined GROUP BY product)) WHERE rank <= 10"
+)
+# The first page of 200 findings in display columns.
+FINDINGS_PAGE_SQL = (
+    f"{_COMBINED}\nSELECT row_number, {', '.join(DISPLAY_COLUMNS)} FROM (SELECT row_number() OVER "
+    "(ORDER BY impact DESC, store_id, product, analysis_type, reason_type)::BIGINT AS row_number, * "
+    "FROM combined) WHERE row_number <= 200"
+)
+# Findings, issue impact, opportunity impact and products per store.
+STORE_FINDINGS_ROLLUP_SQL = (
+    f"{_COMBINED}\nSELECT store_id, count(*)::BIGINT AS findings, "
+    "COALESCE(sum(impact) FILTER (WHERE observation_type = 'Issue'), 0.0) AS issue_impact, "
+    "COALESCE(sum(impact) FILTER (WHERE observation_type = 'Opportunity'), 0.0) AS opportunity_impact, "
+    "count(DISTINCT product)::BIGINT AS products FROM combined GROUP BY store_id"
+)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.schema import TOTAL_MONEY
 
 # Distinct counts reported as headline figures: output name and column.
@@ -83,3 +84,27 @@ def input_preview(sales: DataFrame, rows: int = 100) -> DataFrame:
     top = sales.select(*PREVIEW_COLUMNS).orderBy(*order).limit(rows)
     numbered = top.withColumn("row_number", F.row_number().over(Window.orderBy(*order)))
     return numbered.select("row_number", *PREVIEW_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+
+def _sql_kpis(source: str, keys: str = "") -> str:
+    distinct = ", ".join(f"count(DISTINCT {c})::BIGINT AS {n}" for n, c in DISTINCT_FIGURES)
+    select_keys = f"{keys}, " if keys else ""
+    group = f" GROUP BY {keys}" if keys else ""
+    return (
+        f"SELECT {select_keys}count(*)::BIGINT AS lines, COALESCE(sum(line_total), 0)::DECIMAL(38,2) AS revenue, "
+        f"{distinct}, min(sale_date) AS first_date, max(sale_date) AS last_date FROM {source}{group}"
+    )
+
+
+# Headline figures of all cleaned sales.
+SALES_KPIS_SQL = f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL})\n" + _sql_kpis("sales")
+
+# Headline figures of every manager's and every salesperson's scope.
+SCOPE_KPIS_SQL = (
+    f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL}),\n"
+    "scoped AS (SELECT 'Regional Manager' AS role, regional_manager AS identity, * FROM sales "
+    "WHERE regional_manager IS NOT NULL UNION ALL SELECT 'Salesperson' AS role, salesperson_name AS identity, * "
+    "FROM sales WHERE salesperson_name IS NOT NULL)\n" + _sql_kpis("scoped", "role, identity")
+)

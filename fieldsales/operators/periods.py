@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.config import GRAINS, Grain
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.schema import DECLINE_KEYS, TOTAL_MONEY
 
 
@@ -90,3 +91,15 @@ def store_product_period_revenue(sales: DataFrame, by: Sequence[str] = ()) -> Da
             F.count_distinct("invoice_no").alias("invoices"),
         )
     )
+
+
+# Revenue and invoices per grain, period and decline group (DuckDB, over invoice_lines).
+STORE_PRODUCT_PERIOD_REVENUE_SQL = f"""WITH sales AS ({CLEAN_INVOICE_LINES_SQL}),
+grains AS (
+  SELECT *, 'Monthly' AS period_type, month AS period FROM sales
+  UNION ALL SELECT *, 'Quarterly' AS period_type, quarter AS period FROM sales
+  UNION ALL SELECT *, 'Yearly' AS period_type, CAST(year AS VARCHAR) AS period FROM sales)
+SELECT period_type, period, {", ".join(DECLINE_KEYS)},
+       sum(line_total)::DECIMAL(38,2) AS revenue, count(DISTINCT invoice_no)::BIGINT AS invoices
+FROM grains WHERE {" AND ".join(f"{k} IS NOT NULL" for k in DECLINE_KEYS)}
+GROUP BY period_type, period, {", ".join(DECLINE_KEYS)}"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.config import ROLE_MANAGEMENT, ROLE_REGIONAL, ROLE_SALES, ROLES
+from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 
 
 class ScopeError(ValueError):
@@ -79,4 +80,19 @@ def filter_values(sales: DataFrame) -> DataFrame:
     )
 
 
+# Values offered for filtering (DuckDB, over invoice_lines).
+FILTER_VALUES_SQL = f"""WITH sales AS ({CLEAN_INVOICE_LINES_SQL})
+SELECT DISTINCT facet, value FROM (
+  SELECT 'year' AS facet, CAST(year AS VARCHAR) AS value FROM sales
+  UNION ALL SELECT 'quarter', quarter FROM sales
+  UNION ALL SELECT 'month_num', CAST(month_num AS VARCHAR) FROM sales
+  UNION ALL SELECT 'regional_manager', regional_manager FROM sales
+  UNION ALL SELECT 'salesperson_name', salesperson_name FROM sales
+  UNION ALL SELECT 'region', region FROM sales)
+WHERE value IS NOT NULL"""
+
+# All cleaned sales: the default scope (DuckDB, over invoice_lines).
+SCOPED_SALES_SQL = CLEAN_INVOICE_LINES_SQL
+
+
 __all__ = ["ScopeError", "time_filter", "role_filter", "scoped_sales", "filter_values", "ROLE_SALES"]

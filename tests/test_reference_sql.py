@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from fieldsales.operators import benchmarks as B
 from fieldsales.operators import cleaning as C
+from fieldsales.operators import cross_sell as X
 from fieldsales.operators import decline as D
+from fieldsales.operators import findings as FD
+from fieldsales.operators import kpis as K
+from fieldsales.operators import periods as PR
+from fieldsales.operators import scoping as SC
 from fieldsales.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -24,6 +30,38 @@ CASES = {
     "period_summary": (jobs.period_summary, D.PERIOD_SUMMARY_SQL),
     "decline_history": (jobs.decline_history, D.DECLINE_HISTORY_SQL),
     "latest_periods": (jobs.latest_periods, D.LATEST_PERIODS_SQL),
+    "scoped_sales": (jobs.scoped_sales, SC.SCOPED_SALES_SQL),
+    "filter_values": (jobs.filter_values, SC.FILTER_VALUES_SQL),
+    "sales_kpis": (jobs.sales_kpis, K.SALES_KPIS_SQL),
+    "scope_kpis": (jobs.scope_kpis, K.SCOPE_KPIS_SQL),
+    "store_product_period_revenue": (jobs.store_product_period_revenue, PR.STORE_PRODUCT_PERIOD_REVENUE_SQL),
+    "store_profiles": (jobs.store_profiles, X.STORE_PROFILES_SQL),
+    "product_stats": (jobs.product_stats, X.PRODUCT_STATS_SQL),
+    "basket_pair_counts": (jobs.basket_pair_counts, X.BASKET_PAIR_COUNTS_SQL),
+    "missing_products": (jobs.missing_products, X.MISSING_PRODUCTS_SQL),
+    "bundle_opportunities": (jobs.bundle_opportunities, X.BUNDLE_OPPORTUNITIES_SQL),
+    "cross_sell_findings": (jobs.cross_sell_findings, X.CROSS_SELL_FINDINGS_SQL),
+    "revenue_growth": (jobs.revenue_growth, B.REVENUE_GROWTH_SQL),
+    "under_serviced": (jobs.under_serviced, B.UNDER_SERVICED_SQL),
+    "high_potential_regions": (jobs.high_potential_regions, B.HIGH_POTENTIAL_REGIONS_SQL),
+    "top_regions": (jobs.top_regions, B.TOP_REGIONS_SQL),
+    "visit_optimisation": (jobs.visit_optimisation, B.VISIT_OPTIMISATION_SQL),
+    "salesperson_productivity": (jobs.salesperson_productivity, B.SALESPERSON_PRODUCTIVITY_SQL),
+    "peer_benchmarks": (jobs.peer_benchmarks, B.PEER_BENCHMARKS_SQL),
+    "scope_summary": (jobs.scope_summary, B.SCOPE_SUMMARY_SQL),
+    "top_revenue_gaps": (jobs.top_revenue_gaps, B.TOP_REVENUE_GAPS_SQL),
+    "top_under_serviced": (jobs.top_under_serviced, B.TOP_UNDER_SERVICED_SQL),
+    "top_visit_gaps": (jobs.top_visit_gaps, B.TOP_VISIT_GAPS_SQL),
+    "top_productivity_gaps": (jobs.top_productivity_gaps, B.TOP_PRODUCTIVITY_GAPS_SQL),
+    "combined_findings": (jobs.combined_findings, FD.COMBINED_FINDINGS_SQL),
+    "findings_csv_roundtrip": (jobs.findings_csv_roundtrip, FD.COMBINED_FINDINGS_SQL),
+    "sales_report": (jobs.sales_report, FD.COMBINED_FINDINGS_SQL),
+    "filtered_findings": (jobs.filtered_findings, FD.FILTERED_FINDINGS_SQL),
+    "findings_summary": (jobs.findings_summary, FD.FINDINGS_SUMMARY_SQL),
+    "product_impact": (jobs.product_impact, FD.PRODUCT_IMPACT_SQL),
+    "top_impact_products": (jobs.top_impact_products, FD.TOP_IMPACT_PRODUCTS_SQL),
+    "findings_page": (jobs.findings_page, FD.FINDINGS_PAGE_SQL),
+    "store_findings_rollup": (jobs.store_findings_rollup, FD.STORE_FINDINGS_ROLLUP_SQL),
 }
 
 
