@@ -27,6 +27,18 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}")]
 
 
+def first_line_order() -> Column:
+    """Sort key of a store's lines: sale date, invoice, then attributes, nulls last.
+
+    The minimum of this struct over a store's lines is its earliest line; the
+    attribute values are read back from the ``_v_<column>`` fields.
+    """
+    return F.struct(
+        F.col("sale_date"), *_nulls_last("invoice_no"),
+        *[x for c in STORE_ATTRIBUTES for x in _nulls_last(c)],
+    )
+
+
 def store_profiles(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per store: attributes from its earliest line, first sale date, invoices, lines.
 
@@ -34,12 +46,8 @@ def store_profiles(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     attributes, nulls last — an arg-min over a struct, merged map-side.
     """
     by = list(by)
-    first = F.struct(
-        F.col("sale_date"), *_nulls_last("invoice_no"),
-        *[x for c in STORE_ATTRIBUTES for x in _nulls_last(c)],
-    )
     agg = sales.groupBy(*by, "store_id").agg(
-        F.min(first).alias("f"),
+        F.min(first_line_order()).alias("f"),
         F.min("sale_date").alias("first_sale_date"),
         F.count_distinct("invoice_no").alias("invoices"),
         F.count(F.lit(1)).alias("lines"),

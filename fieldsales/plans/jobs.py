@@ -28,6 +28,8 @@ from fieldsales.schema import UPLOAD_SCHEMA
 from fieldsales.sources import storage
 from fieldsales.sources import uploads as U
 from fieldsales.sources.raw import missing_columns, read_invoice_lines
+from fieldsales.streaming import sales as ST
+from fieldsales.streaming import uploads as SU
 
 
 def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,3 +379,28 @@ def repeated_uploads(spark: SparkSession, tables: str) -> DataFrame:
 
 def per_upload_findings(spark: SparkSession, tables: str) -> DataFrame:
     return S.per_upload_findings(U.upload_ingest(upload_files(spark, tables)))
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_sales_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the raw lines file through the running KPI job; return the figures after all rows."""
+    state = storage.run_folder(spark, "streaming_sales_kpis")
+    return ST.streaming_sales_kpis(spark, tables, state, pattern="invoice_lines.parquet")
+
+
+def streaming_period_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    state = storage.run_folder(spark, "streaming_period_revenue")
+    return ST.streaming_period_revenue(spark, tables, state, pattern="invoice_lines.parquet")
+
+
+def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    base = storage.run_folder(spark, "incremental_upload_ingest")
+    return SU.incremental_upload_ingest(
+        spark, tables, f"{base}/sales", f"{base}/state", pattern="upload_files.parquet"
+    )
+
+
+def upsert_store_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    state = storage.run_folder(spark, "upsert_store_profiles")
+    return SU.upsert_store_profiles(spark, tables, state, pattern="upload_files.parquet")
