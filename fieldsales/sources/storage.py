@@ -56,18 +56,19 @@ def read_snapshot(spark: SparkSession, path: str, years: Sequence[int] = ()) ->
     return df.select(*CLEAN_COLUMNS)
 
 
-# CSV options that let every finding survive a round trip: nulls are written as
-# nothing and read back as null, empty text is quoted, fields with commas,
-# quotes or line breaks are quoted with doubled quotes, and surrounding spaces
-# are kept (the writer would otherwise trim them).
+# CSV options that let every finding survive a round trip: null is written as
+# the marker \N (so it stays distinct from empty text, which is written as a
+# quoted empty field), fields with commas, quotes or line breaks are quoted with
+# doubled quotes, and surrounding spaces are kept (the writer would otherwise
+# trim them). Text that is exactly \N would read back as null.
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
