@@ -39,7 +39,7 @@ def test_snapshot_partitions_by_year(spark, tmp_path):
     storage.write_snapshot(sales, path)
     assert sorted(f for f in os.listdir(path) if f.startswith("year=")) == ["year=2023", "year=2024"]
     assert rows(storage.read_snapshot(spark, path).collect()) == rows(sales.collect())
-    assert storage.read_snapshot(spark, path, years=[2024]).count() == 6
+    assert storage.read_snapshot(spark, path, years=[2024]).count() == 5
 
 
 def test_manifest(spark):
