@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsales.operators import assignments as A
 from fieldsales.operators import benchmarks as B
 from fieldsales.operators import cleaning as C
 from fieldsales.operators import cross_sell as X
@@ -173,6 +174,10 @@ def manager_decline_findings(spark: SparkSession, tables: str) -> DataFrame:
     return S.manager_decline_findings(sales(spark, tables))
 
 
+def store_assignments(spark: SparkSession, tables: str) -> DataFrame:
+    return A.store_assignments(sales(spark, tables))
+
+
 # --------------------------------------------------------------- cross-sell
 
 def store_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -378,7 +383,10 @@ def repeated_uploads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def per_upload_findings(spark: SparkSession, tables: str) -> DataFrame:
-    return S.per_upload_findings(U.upload_ingest(upload_files(spark, tables)))
+    """Each upload analysed on its own; files are decoded once and the cleaned rows materialised."""
+    base = storage.run_folder(spark, "per_upload_findings")
+    ingested = storage.materialise(spark, U.upload_ingest(upload_files(spark, tables)), f"{base}/ingested")
+    return S.per_upload_findings(ingested)
 
 
 # ---------------------------------------------------------------- streaming

@@ -65,13 +65,8 @@ def report_tables(
 
 def report_tables_export(spark: SparkSession, sales: DataFrame, base: str, **switches) -> DataFrame:
     """Write each non-empty report table to its own folder; list (position, table_name, rows)."""
-    tables = report_tables(sales, **switches)
-    positions = {name: i for i, name in enumerate(REPORT_TABLES, start=1)}
-    written = storage.write_tables(spark, tables, base)
-    index = spark.createDataFrame([(n, p) for n, p in positions.items()], "table_name string, _pos int")
-    return written.drop("position").join(index, "table_name").select(
-        F.col("_pos").alias("position"), "table_name", "rows"
-    )
+    _, listing = write_report(spark, sales, base, **switches)
+    return listing
 
 
 def _joined(values: Sequence, empty: str = "All") -> str:
@@ -136,6 +131,49 @@ def report_digest(sales: DataFrame, rows: int = 50, thresholds: Thresholds = DEF
     return out
 
 
+def write_report(
+    spark: SparkSession,
+    sales: DataFrame,
+    base: str,
+    run_decline: bool = True,
+    run_cross_sell: bool = True,
+    run_scope: bool = True,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> tuple[DataFrame, DataFrame]:
+    """Compute every enabled analysis once and write the report tables under ``base``.
+
+    Each analysis is materialised once under ``base/work``; the combined
+    findings are the union of those files, exported as CSV and read back, and
+    the non-empty tables are then copied to ``base/tables``. Returns the combined
+    findings (from the CSV) and the list of written tables.
+    """
+    work = f"{base}/work"
+    parts: list[tuple[str, DataFrame]] = []
+    if run_decline:
+        parts.append(("Period Analysis", storage.materialise(
+            spark, decline_findings(sales, thresholds=thresholds), f"{work}/period_analysis")))
+    if run_cross_sell:
+        parts.append(("Cross Selling", storage.materialise(
+            spark, cross_sell_findings(sales, thresholds=thresholds), f"{work}/cross_selling")))
+    combined = combined_findings(sales, False, False)
+    for _, df in parts:
+        combined = combined.unionByName(df)
+    storage.write_findings_csv(combined, f"{base}/findings_csv")
+    findings = storage.read_findings_csv(spark, f"{base}/findings_csv")
+    tables = [("Combined", findings), *parts]
+    if run_scope:
+        for name, (key, df) in zip(REPORT_TABLES[3:], B.scope_tables(sales, thresholds=thresholds).items()):
+            tables.append((name, storage.materialise(spark, df, f"{work}/{key}")))
+    written = storage.write_tables(spark, tables, f"{base}/tables")
+    positions = spark.createDataFrame(
+        [(n, p) for p, n in enumerate(REPORT_TABLES, start=1)], "table_name string, _pos int"
+    )
+    listing = written.drop("position").join(positions, "table_name").select(
+        F.col("_pos").alias("position"), "table_name", "rows"
+    )
+    return findings.select(*FINDINGS_COLUMNS), listing
+
+
 def sales_report(
     spark: SparkSession,
     raw: DataFrame,
@@ -166,14 +204,7 @@ def sales_report(
     storage.write_snapshot(scoped, f"{base}/snapshot")
     sales = storage.read_snapshot(spark, f"{base}/snapshot")
     if sales.isEmpty():
-        return sales.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                              for f in combined_findings(sales, False, False).schema]).where(F.lit(False))
-    switches = dict(run_decline=run_decline, run_cross_sell=run_cross_sell, run_scope=run_scope,
-                    thresholds=thresholds)
-    tables = report_tables(sales, **switches)
-    combined = tables[0][1]
-    storage.write_findings_csv(combined, f"{base}/findings_csv")
-    findings = storage.read_findings_csv(spark, f"{base}/findings_csv")
-    storage.write_tables(spark, [("Combined", findings)] + tables[1:], f"{base}/tables")
+        return combined_findings(sales, False, False)
+    findings, _ = write_report(spark, sales, base, run_decline, run_cross_sell, run_scope, thresholds)
     run_manifest(findings, sales, role, identity, years, quarters, months).write.parquet(f"{base}/manifest")
-    return findings.select(*FINDINGS_COLUMNS)
+    return findings

@@ -44,7 +44,7 @@ def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
         path, header=True, inferSchema=False, escape='"', multiLine=True,
         encoding="UTF-8",
     )
-    renamed = df.toDF(*[HEADER_TO_COLUMN.get(c.strip().lstrip("﻿"), c.strip()) for c in df.columns])
+    renamed = df.toDF(*[HEADER_TO_COLUMN.get(c.strip().lstrip("\ufeff"), c.strip()) for c in df.columns])
     return conform_raw(renamed)
 
 

@@ -156,3 +156,14 @@ def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str
     write_snapshot(clean(read_invoice_lines(spark, raw_path)), path)
     spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(f"{root}/ready")
     return read_snapshot(spark, path)
+
+
+def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return it read back.
+
+    Used where one result feeds several later steps: they then read files
+    instead of recomputing the plan, and the lineage is cut at a table in the
+    shared folder that survives the loss of any executor.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

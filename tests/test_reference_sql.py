@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fieldsales.operators import assignments as A
 from fieldsales.operators import benchmarks as B
 from fieldsales.operators import cleaning as C
 from fieldsales.operators import cross_sell as X
@@ -62,6 +63,7 @@ CASES = {
     "top_impact_products": (jobs.top_impact_products, FD.TOP_IMPACT_PRODUCTS_SQL),
     "findings_page": (jobs.findings_page, FD.FINDINGS_PAGE_SQL),
     "store_findings_rollup": (jobs.store_findings_rollup, FD.STORE_FINDINGS_ROLLUP_SQL),
+    "store_assignments": (jobs.store_assignments, A.STORE_ASSIGNMENTS_SQL),
 }
 
 
