@@ -63,6 +63,17 @@ def decline_groups(
     lines = sales.where(all_present(keys)).select(
         *by, *keys, "invoice_no", "line_total", F.explode(grain_rows()).alias("g")
     ).select(*by, *keys, "invoice_no", "line_total", "g.period_type", "g.period")
+    # A pair only counts when both of its periods have lines with every key
+    # present (otherwise every group would look like a full drop). The periods
+    # that have such lines form a tiny table, so dead pairs are dropped before
+    # the lines are joined and no second pass over the groups is needed.
+    observed = lines.select(*by, "period_type", "period").distinct()
+    live_roles = (
+        roles.join(observed, [*by, "period_type", "period"], "left_semi")
+        .groupBy(*by, *pair_cols).agg(F.count(F.lit(1)).alias("_sides"))
+        .where(F.col("_sides") == 2).drop("_sides")
+    )
+    roles = roles.join(live_roles, [*by, *pair_cols], "left_semi")
     tagged = attach(lines, roles, [*by, "period_type", "period"],
                     salt_on=["invoice_no", "product", "store_id"])
 
@@ -75,21 +86,14 @@ def decline_groups(
         F.coalesce(F.sum(F.when(is_cur, F.col("rev"))), F.lit(0)).alias("cur"),
         F.count_if(~is_cur & has_inv).alias("prev_invoices"),
         F.count_if(is_cur & has_inv).alias("cur_invoices"),
-        F.max(is_cur.cast("int")).alias("_has_cur"),
-        F.max((~is_cur).cast("int")).alias("_has_prev"),
     )
-    # A pair only counts when both periods have lines with all keys present.
-    live = groups.groupBy(*by, *pair_cols).agg(
-        (F.max("_has_cur") + F.max("_has_prev")).alias("_sides")
-    ).where(F.col("_sides") == 2).drop("_sides")
     t = thresholds
     prev, cur = F.col("prev"), F.col("cur")
-    kept = attach(groups, live, [*by, *pair_cols], salt_on=keys).where(
+    return groups.where(
         (prev >= F.lit(t.min_prev_period_sales))
         & (F.greatest("prev_invoices", "cur_invoices") >= F.lit(t.min_period_invoices))
         & ((cur == 0) | ((cur - prev) * 100 <= F.lit(t.critical_decline_pct) * prev))
     )
-    return kept.drop("_has_cur", "_has_prev")
 
 
 def as_findings(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:

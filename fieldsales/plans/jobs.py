@@ -341,10 +341,11 @@ def request_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Run every stored request; write rejects, findings by request and manifests."""
     s = sales(spark, tables)
     requests = report_requests(spark, tables)
-    findings, rejected = S.request_reports(s, requests)
     base = storage.run_folder(spark, "request_reports")
+    findings, rejected = S.request_reports(s, requests, work=f"{base}/work")
     rejected.write.parquet(f"{base}/rejected")
-    findings.write.partitionBy("request_id").parquet(f"{base}/findings")
+    # One task per request folder, so each request's findings land in one file.
+    findings.repartition("request_id").write.partitionBy("request_id").parquet(f"{base}/findings")
     out = spark.read.parquet(f"{base}/findings")
     manifests = out.groupBy("request_id").agg(F.count(F.lit(1)).alias("records"))
     manifests.write.parquet(f"{base}/manifests")
