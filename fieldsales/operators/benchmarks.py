@@ -16,7 +16,9 @@ from fieldsales.config import (
     DEFAULT_THRESHOLDS, HIGH_POTENTIAL_REGION, PRIORITY_HIGH, PRIORITY_NORMAL, REVENUE_GROWTH,
     Thresholds,
 )
-from fieldsales.functions.quantiles import approx_quantile, exact_median, exact_quantile
+from fieldsales.functions.quantiles import (
+    approx_quantile, exact_median, exact_quantile, exact_quantiles, long_values,
+)
 from fieldsales.functions.scoped import attach, combine
 from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.operators.periods import all_present
@@ -114,13 +116,11 @@ VISIT_KEYS = ("store_id", "store_name", "region")
 def visit_optimisation(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stores visited less often than the median store; High when they also out-earn the median."""
     by = list(by)
-    stores = sales.where(all_present(VISIT_KEYS)).groupBy(*by, *VISIT_KEYS).agg(
-        F.avg("visit_frequency").alias("avg_visit_freq"), _revenue().alias("revenue")
+    stores = _visit_groups(sales, by)
+    bench = exact_quantiles(
+        long_values(stores, [("_mf", "avg_visit_freq", 0.5), ("_mr", "revenue", 0.5)], by),
+        ["_mf", "_mr"], [0.5], by,
     )
-    bench = combine([
-        exact_median(stores, "avg_visit_freq", by, "_mf"),
-        exact_median(stores, "revenue", by, "_mr"),
-    ], by)
     f, r = F.col("avg_visit_freq"), F.col("revenue")
     out = attach(stores, bench, by, salt_on=["store_id"]).withColumns({
         "visit_gap": F.greatest(F.col("_mf") - f, F.lit(0.0)),
@@ -133,10 +133,8 @@ def visit_optimisation(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 SALES_KEYS = ("salesperson_code", "salesperson_name", "region", "regional_manager")
 
 
-def salesperson_productivity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue per minute of average call for each salesperson, and the gap to the median."""
-    by = list(by)
-    people = sales.where(all_present(SALES_KEYS)).groupBy(*by, *SALES_KEYS).agg(
+def _people_rates(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    return sales.where(all_present(SALES_KEYS)).groupBy(*by, *SALES_KEYS).agg(
         _revenue().alias("revenue"),
         F.avg("call_minutes").alias("avg_call"),
         F.count_distinct("store_id").alias("stores"),
@@ -144,6 +142,12 @@ def salesperson_productivity(sales: DataFrame, by: Sequence[str] = ()) -> DataFr
         "rev_per_call_min",
         F.when(F.col("avg_call") == 0, F.lit(0.0)).otherwise(F.col("revenue") / F.col("avg_call")),
     )
+
+
+def salesperson_productivity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Revenue per minute of average call for each salesperson, and the gap to the median."""
+    by = list(by)
+    people = _people_rates(sales, by)
     md = exact_median(people, "rev_per_call_min", by, "_md")
     out = attach(people, md, by, salt_on=["salesperson_code"]).withColumn(
         "productivity_gap", F.greatest(F.col("_md") - F.col("rev_per_call_min"), F.lit(0.0))
@@ -157,31 +161,36 @@ BENCHMARK_COLUMNS = (
 )
 
 
-def _visit_groups(sales, by):
+def _visit_groups(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     return sales.where(all_present(VISIT_KEYS)).groupBy(*by, *VISIT_KEYS).agg(
         F.avg("visit_frequency").alias("avg_visit_freq"), _revenue().alias("revenue")
     )
 
 
 def _people(sales, by):
-    return salesperson_productivity(sales, by)
+    return _people_rates(sales, by)
 
 
 def peer_benchmarks(
     sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The medians and quartile the peer analyses compare against, one row per scope."""
+    """The medians and quartile the peer analyses compare against, one row per scope.
+
+    All five quantiles, over four different group tables, are computed in one
+    pass of the exact quantile over a long (name, value) table.
+    """
     by = list(by)
+    q25 = thresholds.service_quantile
     visits = _visit_groups(sales, by)
-    parts = [
-        exact_median(region_product_cells(sales, by), "revenue", by, "median_cell_revenue"),
-        exact_quantile(store_service(sales, by), "invoices", thresholds.service_quantile, by,
-                       "p25_store_invoices"),
-        revenue_per_invoice(sales, by),
-        exact_median(visits, "avg_visit_freq", by, "median_visit_freq"),
-        exact_median(visits, "revenue", by, "median_store_revenue"),
-        exact_median(_people(sales, by), "rev_per_call_min", by, "median_rev_per_call_min"),
-    ]
+    long = (
+        long_values(region_product_cells(sales, by), [("median_cell_revenue", "revenue", 0.5)], by)
+        .unionByName(long_values(store_service(sales, by), [("p25_store_invoices", "invoices", q25)], by))
+        .unionByName(long_values(visits, [("median_visit_freq", "avg_visit_freq", 0.5),
+                                          ("median_store_revenue", "revenue", 0.5)], by))
+        .unionByName(long_values(_people(sales, by), [("median_rev_per_call_min", "rev_per_call_min", 0.5)], by))
+    )
+    names = [c for c in BENCHMARK_COLUMNS if c != "revenue_per_invoice"]
+    parts = [exact_quantiles(long, names, [0.5, q25], by), revenue_per_invoice(sales, by)]
     return combine(parts, by).select(*by, *[F.col(c).cast("double").alias(c) for c in BENCHMARK_COLUMNS])
 
 

@@ -347,8 +347,7 @@ def request_reports(spark: SparkSession, tables: str) -> DataFrame:
     # One task per request folder, so each request's findings land in one file.
     findings.repartition("request_id").write.partitionBy("request_id").parquet(f"{base}/findings")
     out = spark.read.parquet(f"{base}/findings")
-    manifests = out.groupBy("request_id").agg(F.count(F.lit(1)).alias("records"))
-    manifests.write.parquet(f"{base}/manifests")
+    S.request_manifests(s, requests, out).write.parquet(f"{base}/manifests")
     return out.select(F.col("request_id").cast("bigint"), *FD.FINDINGS_COLUMNS)
 
 

@@ -88,6 +88,14 @@ def test_requests_equal_separate_runs(spark, sales):
         combined = FD.combined_findings(scope, dec, cross)
         want += [(rid, *r) for r in combined.select(*FINDINGS_COLUMNS).collect()]
     assert got == rows(want)
+    manifests = {r["request_id"]: r for r in S.request_manifests(sales, requests, findings).collect()}
+    assert set(manifests) == {1, 2, 3, 6, 7}
+    three = manifests[3]
+    assert (three["role"], three["identity"], three["years"], three["quarters"]) == (
+        "Salesperson", person, "All", "2024Q3, 2024Q4")
+    assert three["months"] == "July, August, September, October, November, December"
+    assert manifests[1]["identity"] == "All" and manifests[7]["records"] == 0
+    assert manifests[2]["records"] == sum(1 for r in findings.collect() if r["request_id"] == 2)
     kpis = {r["request_id"]: r for r in S.request_kpis(sales, requests).collect()}
     assert set(kpis) == {1, 2, 3, 6, 7} and kpis[7]["lines"] == 0 and kpis[7]["first_date"] is None
     assert kpis[2]["lines"] == scoped_sales(sales, [2024], role="Regional Manager", identity=manager).count()
