@@ -243,12 +243,11 @@ def cross_sell_findings(
 # DuckDB statements over a view named invoice_lines that state what the
 # cross-sell queries return, by brute force (self-joins, window ranking).
 
-def _sql_common(t: Thresholds = DEFAULT_THRESHOLDS, with_sales: bool = True) -> str:
-    """CTEs of the cross-sell statements; ``with_sales`` adds the cleaned sales CTE."""
-    sales_cte = f"sales AS ({CLEAN_INVOICE_LINES_SQL}),\n" if with_sales else ""
+def sql_profiles() -> str:
+    """CTEs first_lines and profiles (one row per store) over a cleaned ``sales`` CTE."""
     attrs_order = ", ".join(f"{c} NULLS LAST" for c in STORE_ATTRIBUTES)
     attrs = ", ".join(STORE_ATTRIBUTES)
-    return sales_cte + f"""first_lines AS (
+    return f"""first_lines AS (
   SELECT store_id, {attrs},
          row_number() OVER (PARTITION BY store_id ORDER BY sale_date, invoice_no NULLS LAST, {attrs_order}) AS rn
   FROM sales),
@@ -258,7 +257,13 @@ profiles AS (
     SELECT store_id, min(sale_date) AS first_sale_date,
            count(DISTINCT invoice_no)::BIGINT AS invoices, count(*)::BIGINT AS lines
     FROM sales GROUP BY store_id) a USING (store_id)
-  WHERE f.rn = 1),
+  WHERE f.rn = 1)"""
+
+
+def _sql_common(t: Thresholds = DEFAULT_THRESHOLDS, with_sales: bool = True) -> str:
+    """CTEs of the cross-sell statements; ``with_sales`` adds the cleaned sales CTE."""
+    sales_cte = f"sales AS ({CLEAN_INVOICE_LINES_SQL}),\n" if with_sales else ""
+    return sales_cte + sql_profiles() + f""",
 latest_sale_month AS (SELECT max(month) AS latest_month FROM sales),
 stats AS (
   SELECT product, count(*)::BIGINT AS lines, sum(line_total)::DOUBLE / count(*) AS mean_line_value,

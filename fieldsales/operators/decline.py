@@ -19,6 +19,7 @@ from fieldsales.config import (
 )
 from fieldsales.functions.scoped import attach
 from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
+from fieldsales.operators.cross_sell import sql_profiles
 from fieldsales.functions.text import money, sentence
 from fieldsales.operators.periods import (
     all_present, consecutive_periods, grain_rows, latest_periods,
@@ -247,15 +248,22 @@ def _sql_keys(keys=DECLINE_KEYS) -> str:
     return ", ".join(keys)
 
 
-def _sql_decline(pairs_cte: str, keys=DECLINE_KEYS, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> str:
-    """CTEs grains, pairs, lines, groups, live, kept, findings for the pairs given by ``pairs_cte``."""
+def _sql_decline(
+    pairs_cte: str, keys=DECLINE_KEYS, thresholds: Thresholds = DEFAULT_THRESHOLDS, profiled: bool = False
+) -> str:
+    """CTEs grains, pairs, lines, groups, live, kept, findings for the pairs given by ``pairs_cte``.
+
+    With ``profiled``, groups are keyed on store and product and take the
+    store attributes from the store profiles.
+    """
     k = _sql_keys(keys)
     present = " AND ".join(f"{c} IS NOT NULL" for c in keys)
     t = thresholds
     analysis = "CASE period_type " + " ".join(
         f"WHEN '{g.period_type}' THEN '{g.analysis_type}'" for g in GRAINS) + " END"
+    profiles = f"{sql_profiles()},\n" if profiled else ""
     return f"""sales AS ({CLEAN_INVOICE_LINES_SQL}),
-grains AS (
+{profiles}grains AS (
   SELECT *, 'Monthly' AS period_type, month AS period FROM sales
   UNION ALL SELECT *, 'Quarterly' AS period_type, quarter AS period FROM sales
   UNION ALL SELECT *, 'Yearly' AS period_type, CAST(year AS VARCHAR) AS period FROM sales),
@@ -293,13 +301,14 @@ kept AS (
   WHERE prev >= {t.min_prev_period_sales}
     AND greatest(prev_invoices, cur_invoices) >= {t.min_period_invoices}
     AND (cur = 0 OR (cur - prev) * 100 <= {t.critical_decline_pct} * prev)),
+{"profiled_kept AS (SELECT k.*, " + ", ".join("p." + c for c in STORE_ATTRIBUTES) + " FROM kept k LEFT JOIN profiles p USING (store_id))," if profiled else ""}
 rounded AS (
   SELECT *,
          round_even(prev, 0)::DOUBLE AS prev_sales,
          round_even(cur, 0)::DOUBLE AS curr_sales,
          round_even((cur::DOUBLE - prev::DOUBLE) / prev::DOUBLE * 100, 1) AS pct_change,
          round_even(abs(cur - prev), 0)::DOUBLE AS impact
-  FROM kept),
+  FROM {"profiled_kept" if profiled else "kept"}),
 findings AS (
   SELECT store_id, store_name, region, regional_manager, salesperson_name, product,
          CASE WHEN cur = 0 THEN '{FULL_DROP}' ELSE '{CRITICAL_DECLINE}' END AS reason_type,
@@ -375,3 +384,10 @@ LATEST_PERIODS_SQL = (
     "WITH " + _sql_decline("SELECT * FROM latest WHERE false")
     + "\nSELECT period_type, previous_period, current_period FROM latest"
 )
+
+# Declines keyed on store and product only, with attributes from the store profiles.
+DECLINE_BY_STORE_PRODUCT_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE previous_period IS NOT NULL",
+                           keys=("store_id", "product"), profiled=True)
+    + f"\nSELECT {_FINDINGS_LIST} FROM findings"
+)
