@@ -34,6 +34,7 @@ from fieldsales.streaming import uploads as SU
 
 
 def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw exported invoice lines of the folder, all text."""
     return read_invoice_lines(spark, f"{tables}/invoice_lines.parquet")
 
 
@@ -46,10 +47,12 @@ def sales(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upload_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The uploaded files of the folder, one row per upload with its bytes."""
     return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{tables}/upload_files.parquet")
 
 
 def report_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored report requests of the folder."""
     return spark.read.parquet(f"{tables}/report_requests.parquet")
 
 
@@ -79,32 +82,39 @@ def cleaning_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per parsed raw column: how many values were missing, unparseable or parsed."""
     return C.cleaning_audit(raw_lines(spark, tables))
 
 
 def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lines that occur more than once, with their number of copies."""
     return C.duplicate_lines(raw_lines(spark, tables))
 
 
 def parse_sale_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct raw invoice date text and the calendar date it denotes, or null."""
     return C.parse_sale_dates(raw_lines(spark, tables))
 
 
 def coerce_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Each measure column's distinct raw texts and their numbers (0 when unparseable)."""
     return C.coerce_measures(raw_lines(spark, tables))
 
 
 def parse_visit_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct visit-frequency text and its number of visits, units ignored."""
     return C.parse_visit_frequency(raw_lines(spark, tables))
 
 
 def parse_call_duration(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct call-duration text and its length in minutes."""
     return C.parse_call_duration(raw_lines(spark, tables))
 
 
 # ------------------------------------------------------------------ scoping
 
 def scoped_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned sales in the default scope (Management, no period filters)."""
     return _scoped_sales(sales(spark, tables))
 
 
@@ -116,129 +126,159 @@ def sales_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures: lines, exact revenue, distinct stores, products, invoices, months, people, dates."""
     return K.sales_kpis(sales(spark, tables))
 
 
 def approx_sales_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures with HyperLogLog distinct counts, for very large inputs."""
     return K.approx_sales_kpis(sales(spark, tables))
 
 
 def scope_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures of every regional manager's and every salesperson's scope."""
     return S.scope_kpis(sales(spark, tables))
 
 
 def filter_values(spark: SparkSession, tables: str) -> DataFrame:
+    """Values offered for filtering: years, quarters, months, managers, salespeople, regions."""
     return _filter_values(sales(spark, tables))
 
 
 def latest_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest and second-latest observed month, quarter and year."""
     return PR.latest_periods(sales(spark, tables))
 
 
 def input_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 100 scoped lines in eleven preview columns, numbered."""
     return K.input_preview(sales(spark, tables))
 
 
 def store_product_period_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue and distinct invoices per decline group and month, quarter and year."""
     return PR.store_product_period_revenue(sales(spark, tables))
 
 
 # ------------------------------------------------------------------ decline
 
 def period_decline(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups whose revenue collapsed from 2023 to 2024 (the yearly grain, explicit labels)."""
     return D.period_decline(sales(spark, tables), "year", "2023", "2024")
 
 
 def yearly_decline(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups that lost at least half their revenue between the two latest observed years."""
     return D.yearly_decline(sales(spark, tables))
 
 
 def decline_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Declines for the latest month, quarter and year, one per store, product and grain; written as CSV."""
     return _written_findings(spark, D.decline_findings(sales(spark, tables)), "decline_findings")
 
 
 def period_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per grain: the compared periods and the decline rows found before de-duplication."""
     return D.period_summary(sales(spark, tables))
 
 
 def decline_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Declines for every pair of consecutive observed periods of each grain (a backfill)."""
     return D.decline_history(sales(spark, tables))
 
 
 def decline_by_store_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Declines keyed on store and product only, with attributes from the store profiles."""
     s = sales(spark, tables)
     return D.decline_by_store_product(s, X.store_profiles(s))
 
 
 def manager_decline_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Decline findings inside every regional manager's own scope, in one job."""
     return S.manager_decline_findings(sales(spark, tables))
 
 
 def store_assignments(spark: SparkSession, tables: str) -> DataFrame:
+    """Each store's serving salespeople, their date span, lines, invoices and revenue."""
     return A.store_assignments(sales(spark, tables))
 
 
 # --------------------------------------------------------------- cross-sell
 
 def store_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """One profile per store: attributes from its earliest line, first sale date, invoices, lines."""
     return X.store_profiles(sales(spark, tables))
 
 
 def product_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per product: lines, mean line value, stores, last month sold, sold in the latest month."""
     return X.product_stats(sales(spark, tables))
 
 
 def basket_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per store and product pair: invoices containing both, and the store's invoices."""
     return X.basket_pair_counts(sales(spark, tables))
 
 
 def missing_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Valuable, widely stocked products that a busy store has never bought."""
     return X.missing_products(sales(spark, tables))
 
 
 def bundle_opportunities(spark: SparkSession, tables: str) -> DataFrame:
+    """Product pairs a store often buys together, scored by the uplift of bundling them."""
     return X.bundle_opportunities(sales(spark, tables))
 
 
 def cross_sell_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing products and bundles, best row per store, product and reason; written as CSV."""
     return _written_findings(spark, X.cross_sell_findings(sales(spark, tables)), "cross_sell_findings")
 
 
 def manager_cross_sell_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Cross-sell findings inside every regional manager's own scope, in one job."""
     return S.manager_cross_sell_findings(sales(spark, tables))
 
 
 # --------------------------------------------------------------- benchmarks
 
 def revenue_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Region-product cells earning less than the median cell, with the gap."""
     return B.revenue_growth(sales(spark, tables))
 
 
 def under_serviced(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores with fewer invoices than the lower quartile, and the revenue the gap may bring."""
     return B.under_serviced(sales(spark, tables))
 
 
 def high_potential_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue, invoices, stores and revenue per invoice of every region."""
     return B.high_potential_regions(sales(spark, tables))
 
 
 def top_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """The three regions with the highest revenue per invoice."""
     return B.top_regions(B.high_potential_regions(sales(spark, tables)))
 
 
 def visit_optimisation(spark: SparkSession, tables: str) -> DataFrame:
+    """Stores visited less than the median store, High when they also out-earn the median."""
     return B.visit_optimisation(sales(spark, tables))
 
 
 def salesperson_productivity(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per minute of average call per salesperson, and the gap to the median."""
     return B.salesperson_productivity(sales(spark, tables))
 
 
 def peer_benchmarks(spark: SparkSession, tables: str) -> DataFrame:
+    """The medians and quartile the peer analyses compare against, in one row."""
     return B.peer_benchmarks(sales(spark, tables))
 
 
 def approx_peer_benchmarks(spark: SparkSession, tables: str) -> DataFrame:
+    """The peer benchmarks from quantile sketches, for inputs too large for exact ones."""
     return B.approx_peer_benchmarks(sales(spark, tables))
 
 
@@ -254,28 +294,34 @@ def scope_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def manager_scope_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Peer-analysis headlines inside every regional manager's own scope."""
     return S.manager_scope_summaries(sales(spark, tables))
 
 
 def top_revenue_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The twelve region-product cells with the largest revenue gap."""
     return B.top_revenue_gaps(sales(spark, tables))
 
 
 def top_under_serviced(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten stores with the largest estimated uplift."""
     return B.top_under_serviced(sales(spark, tables))
 
 
 def top_visit_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The twelve stores with the largest visit-frequency gap."""
     return B.top_visit_gaps(sales(spark, tables))
 
 
 def top_productivity_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The twelve salespeople with the largest productivity gap."""
     return B.top_productivity_gaps(sales(spark, tables))
 
 
 # ----------------------------------------------------------------- findings
 
 def combined_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Decline and cross-sell findings in one table; written as CSV and read back."""
     return _written_findings(spark, FD.combined_findings(sales(spark, tables)), "combined_findings")
 
 
@@ -284,41 +330,50 @@ def _combined(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def filtered_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Combined findings narrowed to region North (other filters: all)."""
     return FD.filtered_findings(_combined(spark, tables))
 
 
 def findings_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of the combined findings: rows, stores, products, period and cross-sell rows."""
     return FD.findings_summary(_combined(spark, tables))
 
 
 def product_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Summed impact per product across all findings (a ranking score)."""
     return FD.product_impact(_combined(spark, tables))
 
 
 def top_impact_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten products with the highest summed impact."""
     return FD.top_impact_products(_combined(spark, tables))
 
 
 def findings_page(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 200-row page of the combined findings in display columns."""
     return FD.findings_page(_combined(spark, tables))
 
 
 def store_findings_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Per store: findings, summed impact of issues and of opportunities, products."""
     return FD.store_findings_rollup(_combined(spark, tables))
 
 
 def findings_csv_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
+    """Combined findings exported as CSV and read back with the fixed findings schema."""
     return _written_findings(spark, _combined(spark, tables), "findings_csv_roundtrip")
 
 
 # ------------------------------------------------------------------ reports
 
 def report_tables_export(spark: SparkSession, tables: str) -> DataFrame:
+    """Every non-empty report table written to its own folder, with the rows written."""
     base = storage.run_folder(spark, "report_tables_export")
     return R.report_tables_export(spark, sales(spark, tables), base)
 
 
 def report_digest(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 50 rows of the combined findings and of each peer table, as JSON rows."""
     return R.report_digest(sales(spark, tables))
 
 
@@ -333,6 +388,7 @@ def run_manifest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole report from raw lines: snapshot, findings CSV, tables, manifest."""
     base = storage.run_folder(spark, "sales_report")
     return R.sales_report(spark, raw_lines(spark, tables), base)
 
@@ -352,20 +408,24 @@ def request_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def request_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """Headline figures of every valid stored report request's scope."""
     return S.request_kpis(sales(spark, tables), report_requests(spark, tables))
 
 
 # ------------------------------------------------------------------ uploads
 
 def csv_upload_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw invoice-line rows of every uploaded CSV file."""
     return U.csv_upload_scan(upload_files(spark, tables))
 
 
 def workbook_upload_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw invoice-line rows of the first sheet of every uploaded workbook."""
     return U.workbook_upload_scan(upload_files(spark, tables))
 
 
 def upload_missing_columns(spark: SparkSession, tables: str) -> DataFrame:
+    """Every upload's expected header names that its header lacks."""
     return U.upload_missing_columns(upload_files(spark, tables))
 
 
@@ -379,6 +439,7 @@ def upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_uploads(spark: SparkSession, tables: str) -> DataFrame:
+    """Uploads whose bytes repeat an earlier upload's."""
     return U.repeated_uploads(upload_files(spark, tables))
 
 
@@ -398,11 +459,13 @@ def streaming_sales_kpis(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def streaming_period_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly revenue per decline group maintained by a stream, late lines included."""
     state = storage.run_folder(spark, "streaming_period_revenue")
     return ST.streaming_period_revenue(spark, tables, state, pattern="invoice_lines.parquet")
 
 
 def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the upload table's file through the continuous ingest; return the cleaned table."""
     base = storage.run_folder(spark, "incremental_upload_ingest")
     return SU.incremental_upload_ingest(
         spark, tables, f"{base}/sales", f"{base}/state", pattern="upload_files.parquet"
@@ -410,5 +473,6 @@ def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_store_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the uploads through the store-profile merge; return the latest profile table."""
     state = storage.run_folder(spark, "upsert_store_profiles")
     return SU.upsert_store_profiles(spark, tables, state, pattern="upload_files.parquet")
