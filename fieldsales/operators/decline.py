@@ -249,59 +249,77 @@ def _sql_keys(keys=DECLINE_KEYS) -> str:
 
 
 def _sql_decline(
-    pairs_cte: str, keys=DECLINE_KEYS, thresholds: Thresholds = DEFAULT_THRESHOLDS, profiled: bool = False
+    pairs_cte: str,
+    keys=DECLINE_KEYS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    profiled: bool = False,
+    scope: str | None = None,
+    scope_source: str | None = None,
 ) -> str:
     """CTEs grains, pairs, lines, groups, live, kept, findings for the pairs given by ``pairs_cte``.
 
     With ``profiled``, groups are keyed on store and product and take the
-    store attributes from the store profiles.
+    store attributes from the store profiles. With ``scope`` (a column named
+    after the cleaned sales column ``scope_source``), every period, group and
+    join is taken per value of it.
     """
     k = _sql_keys(keys)
     present = " AND ".join(f"{c} IS NOT NULL" for c in keys)
     t = thresholds
+    sc = f"{scope}, " if scope else ""
+    on_scope = f"g.{scope} = p.{scope} AND " if scope else ""
+    sales_src = (
+        f"SELECT *, {scope_source} AS {scope} FROM ({CLEAN_INVOICE_LINES_SQL}) WHERE {scope_source} IS NOT NULL"
+        if scope else CLEAN_INVOICE_LINES_SQL
+    )
     analysis = "CASE period_type " + " ".join(
         f"WHEN '{g.period_type}' THEN '{g.analysis_type}'" for g in GRAINS) + " END"
     profiles = f"{sql_profiles()},\n" if profiled else ""
-    return f"""sales AS ({CLEAN_INVOICE_LINES_SQL}),
+    profiled_kept = (
+        "profiled_kept AS (SELECT k.*, " + ", ".join("p." + c for c in STORE_ATTRIBUTES)
+        + " FROM kept k LEFT JOIN profiles p USING (store_id)),"
+        if profiled else ""
+    )
+    return f"""sales AS ({sales_src}),
 {profiles}grains AS (
   SELECT *, 'Monthly' AS period_type, month AS period FROM sales
   UNION ALL SELECT *, 'Quarterly' AS period_type, quarter AS period FROM sales
   UNION ALL SELECT *, 'Yearly' AS period_type, CAST(year AS VARCHAR) AS period FROM sales),
-labels AS (SELECT DISTINCT period_type, period FROM grains),
+labels AS (SELECT DISTINCT {sc}period_type, period FROM grains),
 ordered AS (
-  SELECT period_type, period,
-         row_number() OVER (PARTITION BY period_type ORDER BY period DESC) AS rn,
-         lag(period) OVER (PARTITION BY period_type ORDER BY period) AS before
+  SELECT {sc}period_type, period,
+         row_number() OVER (PARTITION BY {sc}period_type ORDER BY period DESC) AS rn,
+         lag(period) OVER (PARTITION BY {sc}period_type ORDER BY period) AS before
   FROM labels),
 latest AS (
-  SELECT period_type,
+  SELECT {sc}period_type,
          max(period) FILTER (WHERE rn = 2) AS previous_period,
          max(period) FILTER (WHERE rn = 1) AS current_period
-  FROM ordered GROUP BY period_type),
+  FROM ordered GROUP BY {sc}period_type),
 pairs AS ({pairs_cte}),
 lines AS (
   SELECT g.*, p.previous_period, p.current_period, g.period = p.current_period AS is_cur
   FROM grains g JOIN pairs p
-    ON g.period_type = p.period_type AND g.period IN (p.previous_period, p.current_period)
+    ON {on_scope}g.period_type = p.period_type AND g.period IN (p.previous_period, p.current_period)
   WHERE {present}),
 groups AS (
-  SELECT period_type, previous_period, current_period, {k},
+  SELECT {sc}period_type, previous_period, current_period, {k},
          COALESCE(SUM(line_total) FILTER (WHERE NOT is_cur), 0) AS prev,
          COALESCE(SUM(line_total) FILTER (WHERE is_cur), 0) AS cur,
          COUNT(DISTINCT invoice_no) FILTER (WHERE NOT is_cur) AS prev_invoices,
          COUNT(DISTINCT invoice_no) FILTER (WHERE is_cur) AS cur_invoices,
          bool_or(is_cur) AS has_cur, bool_or(NOT is_cur) AS has_prev
-  FROM lines GROUP BY period_type, previous_period, current_period, {k}),
+  FROM lines GROUP BY {sc}period_type, previous_period, current_period, {k}),
 live AS (
-  SELECT period_type, previous_period, current_period FROM groups
-  GROUP BY period_type, previous_period, current_period
+  SELECT {sc}period_type, previous_period, current_period FROM groups
+  GROUP BY {sc}period_type, previous_period, current_period
   HAVING bool_or(has_cur) AND bool_or(has_prev)),
 kept AS (
-  SELECT g.* FROM groups g JOIN live USING (period_type, previous_period, current_period)
+  SELECT g.* FROM groups g JOIN live USING ({sc}period_type, previous_period, current_period)
   WHERE prev >= {t.min_prev_period_sales}
     AND greatest(prev_invoices, cur_invoices) >= {t.min_period_invoices}
     AND (cur = 0 OR (cur - prev) * 100 <= {t.critical_decline_pct} * prev)),
-{"profiled_kept AS (SELECT k.*, " + ", ".join("p." + c for c in STORE_ATTRIBUTES) + " FROM kept k LEFT JOIN profiles p USING (store_id))," if profiled else ""}
+{profiled_kept}
 rounded AS (
   SELECT *,
          round_even(prev, 0)::DOUBLE AS prev_sales,
@@ -310,7 +328,7 @@ rounded AS (
          round_even(abs(cur - prev), 0)::DOUBLE AS impact
   FROM {"profiled_kept" if profiled else "kept"}),
 findings AS (
-  SELECT store_id, store_name, region, regional_manager, salesperson_name, product,
+  SELECT {sc}store_id, store_name, region, regional_manager, salesperson_name, product,
          CASE WHEN cur = 0 THEN '{FULL_DROP}' ELSE '{CRITICAL_DECLINE}' END AS reason_type,
          period_type, '{ISSUE}' AS observation_type,
          previous_period AS prev_period, current_period AS curr_period,
@@ -391,3 +409,18 @@ DECLINE_BY_STORE_PRODUCT_SQL = (
                            keys=("store_id", "product"), profiled=True)
     + f"\nSELECT {_FINDINGS_LIST} FROM findings"
 )
+
+# Decline findings inside every regional manager's own scope.
+MANAGER_DECLINE_FINDINGS_SQL = (
+    "WITH " + _sql_decline("SELECT * FROM latest WHERE previous_period IS NOT NULL",
+                           scope="scope_manager", scope_source="regional_manager")
+    + f""",
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY scope_manager, store_id, product, analysis_type
+    ORDER BY CASE WHEN reason_type = '{FULL_DROP}' THEN 0 ELSE 1 END, impact DESC,
+             store_name, region, regional_manager, salesperson_name, salesperson_code,
+             store_latitude, store_longitude) AS rn
+  FROM findings)
+SELECT scope_manager, {_FINDINGS_LIST} FROM ranked WHERE rn = 1"""
+)

@@ -32,6 +32,7 @@ CASES = {
     "decline_history": (jobs.decline_history, D.DECLINE_HISTORY_SQL),
     "latest_periods": (jobs.latest_periods, D.LATEST_PERIODS_SQL),
     "decline_by_store_product": (jobs.decline_by_store_product, D.DECLINE_BY_STORE_PRODUCT_SQL),
+    "manager_decline_findings": (jobs.manager_decline_findings, D.MANAGER_DECLINE_FINDINGS_SQL),
     "scoped_sales": (jobs.scoped_sales, SC.SCOPED_SALES_SQL),
     "filter_values": (jobs.filter_values, SC.FILTER_VALUES_SQL),
     "sales_kpis": (jobs.sales_kpis, K.SALES_KPIS_SQL),

@@ -113,3 +113,16 @@ def test_scope_is_subset(sales):
     part = scoped_sales(sales, [2024], role="Salesperson", identity=person)
     assert part.exceptAll(sales).count() == 0
     assert part.where(F.col("year") != 2024).count() == 0
+
+
+def test_per_upload_equals_separate_runs(spark, data_dir):
+    from fieldsales.sources import uploads as U
+
+    uploads = jobs.upload_files(spark, f"{data_dir}/sf0.01")
+    ingested = U.upload_ingest(uploads).cache()
+    got = rows(S.per_upload_findings(ingested).collect())
+    want = []
+    for (file_id,) in ingested.select("file_id").distinct().collect():
+        alone = ingested.where(F.col("file_id") == file_id).drop("file_id", "row_number")
+        want += [(file_id, *r) for r in FD.combined_findings(alone).select(*FINDINGS_COLUMNS).collect()]
+    assert got == rows(want)
