@@ -35,11 +35,19 @@ def region_product_cells(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def revenue_growth(sales: DataFrame, by: Sequence[str] = (), keep_all: bool = False) -> DataFrame:
-    """Region-product cells earning less than the median cell, with the gap to it."""
+def revenue_growth(
+    sales: DataFrame, by: Sequence[str] = (), keep_all: bool = False, bench: DataFrame | None = None
+) -> DataFrame:
+    """Region-product cells earning less than the median cell, with the gap to it.
+
+    ``bench`` may hold the scope's precomputed :func:`peer_benchmarks`.
+    """
     by = list(by)
     cells = region_product_cells(sales, by)
-    median = exact_median(cells, "revenue", by, "_m")
+    median = (
+        exact_median(cells, "revenue", by, "_m") if bench is None
+        else bench.select(*by, F.col("median_cell_revenue").alias("_m"))
+    )
     out = attach(cells, median, by, salt_on=["region", "product"]).withColumns({
         "gap": F.greatest(F.col("_m") - F.col("revenue"), F.lit(0.0)),
         "opportunity_type": F.lit(REVENUE_GROWTH),
@@ -74,12 +82,19 @@ def under_serviced(
     by: Sequence[str] = (),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     keep_all: bool = False,
+    bench: DataFrame | None = None,
 ) -> DataFrame:
-    """Stores with fewer invoices than the lower quartile, and the revenue the gap may bring."""
+    """Stores with fewer invoices than the lower quartile, and the revenue the gap may bring.
+
+    ``bench`` may hold the scope's precomputed :func:`peer_benchmarks`.
+    """
     by = list(by)
     stores = store_service(sales, by)
-    p = exact_quantile(stores, "invoices", thresholds.service_quantile, by, "_p")
-    bench = combine([p, revenue_per_invoice(sales, by)], by)
+    if bench is None:
+        p = exact_quantile(stores, "invoices", thresholds.service_quantile, by, "_p")
+        bench = combine([p, revenue_per_invoice(sales, by)], by)
+    else:
+        bench = bench.select(*by, F.col("p25_store_invoices").alias("_p"), "revenue_per_invoice")
     out = attach(stores, bench, by, salt_on=["store_id"]).withColumn(
         "gap_invoices", F.greatest(F.col("_p") - F.col("invoices"), F.lit(0.0))
     ).withColumn("est_uplift", F.col("gap_invoices") * F.col("revenue_per_invoice"))
@@ -113,14 +128,20 @@ def top_regions(regions: DataFrame, n: int = 3) -> DataFrame:
 VISIT_KEYS = ("store_id", "store_name", "region")
 
 
-def visit_optimisation(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Stores visited less often than the median store; High when they also out-earn the median."""
+def visit_optimisation(sales: DataFrame, by: Sequence[str] = (), bench: DataFrame | None = None) -> DataFrame:
+    """Stores visited less often than the median store; High when they also out-earn the median.
+
+    ``bench`` may hold the scope's precomputed :func:`peer_benchmarks`.
+    """
     by = list(by)
     stores = _visit_groups(sales, by)
-    bench = exact_quantiles(
-        long_values(stores, [("_mf", "avg_visit_freq", 0.5), ("_mr", "revenue", 0.5)], by),
-        ["_mf", "_mr"], [0.5], by,
-    )
+    if bench is None:
+        bench = exact_quantiles(
+            long_values(stores, [("_mf", "avg_visit_freq", 0.5), ("_mr", "revenue", 0.5)], by),
+            ["_mf", "_mr"], [0.5], by,
+        )
+    else:
+        bench = bench.select(*by, F.col("median_visit_freq").alias("_mf"), F.col("median_store_revenue").alias("_mr"))
     f, r = F.col("avg_visit_freq"), F.col("revenue")
     out = attach(stores, bench, by, salt_on=["store_id"]).withColumns({
         "visit_gap": F.greatest(F.col("_mf") - f, F.lit(0.0)),
@@ -144,11 +165,19 @@ def _people_rates(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def salesperson_productivity(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Revenue per minute of average call for each salesperson, and the gap to the median."""
+def salesperson_productivity(
+    sales: DataFrame, by: Sequence[str] = (), bench: DataFrame | None = None
+) -> DataFrame:
+    """Revenue per minute of average call for each salesperson, and the gap to the median.
+
+    ``bench`` may hold the scope's precomputed :func:`peer_benchmarks`.
+    """
     by = list(by)
     people = _people_rates(sales, by)
-    md = exact_median(people, "rev_per_call_min", by, "_md")
+    md = (
+        exact_median(people, "rev_per_call_min", by, "_md") if bench is None
+        else bench.select(*by, F.col("median_rev_per_call_min").alias("_md"))
+    )
     out = attach(people, md, by, salt_on=["salesperson_code"]).withColumn(
         "productivity_gap", F.greatest(F.col("_md") - F.col("rev_per_call_min"), F.lit(0.0))
     )
@@ -230,13 +259,19 @@ SUMMARY_COLUMNS = (
 def scope_tables(
     sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> dict[str, DataFrame]:
-    """The five peer-analysis tables of a scope, by name."""
+    """The five peer-analysis tables of a scope, by name.
+
+    The benchmarks of all five are computed once, in one quantile pass, and
+    shared. A benchmark that is null for a scope (no groups) leaves that
+    table's rows out, as each analysis alone would.
+    """
+    bench = peer_benchmarks(sales, by, thresholds)
     return {
-        "revenue_growth": revenue_growth(sales, by),
-        "under_serviced": under_serviced(sales, by, thresholds),
+        "revenue_growth": revenue_growth(sales, by, bench=bench),
+        "under_serviced": under_serviced(sales, by, thresholds, bench=bench),
         "high_potential_regions": high_potential_regions(sales, by),
-        "visit_optimisation": visit_optimisation(sales, by),
-        "salesperson_productivity": salesperson_productivity(sales, by),
+        "visit_optimisation": visit_optimisation(sales, by, bench=bench),
+        "salesperson_productivity": salesperson_productivity(sales, by, bench=bench),
     }
 
 
