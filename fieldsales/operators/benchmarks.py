@@ -257,15 +257,19 @@ SUMMARY_COLUMNS = (
 
 
 def scope_tables(
-    sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = DEFAULT_THRESHOLDS
+    sales: DataFrame,
+    by: Sequence[str] = (),
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    bench: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The five peer-analysis tables of a scope, by name.
 
-    The benchmarks of all five are computed once, in one quantile pass, and
-    shared. A benchmark that is null for a scope (no groups) leaves that
-    table's rows out, as each analysis alone would.
+    The benchmarks of all five come from one quantile pass
+    (:func:`peer_benchmarks`). Callers that write the tables one by one should
+    materialise that one-row-per-scope table first and pass it as ``bench``,
+    so the pass runs once rather than once per table.
     """
-    bench = peer_benchmarks(sales, by, thresholds)
+    bench = peer_benchmarks(sales, by, thresholds) if bench is None else bench
     return {
         "revenue_growth": revenue_growth(sales, by, bench=bench),
         "under_serviced": under_serviced(sales, by, thresholds, bench=bench),

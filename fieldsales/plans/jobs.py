@@ -286,8 +286,9 @@ def scope_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Headline numbers of the five peer tables, after writing each table (empty ones too)."""
     s = sales(spark, tables)
     base = storage.run_folder(spark, "scope_summary")
+    bench = storage.materialise(spark, B.peer_benchmarks(s), f"{base}/benchmarks")
     written = {}
-    for name, df in B.scope_tables(s).items():
+    for name, df in B.scope_tables(s, bench=bench).items():
         df.write.parquet(f"{base}/{name}")
         written[name] = spark.read.parquet(f"{base}/{name}")
     return B.scope_summary_from(written)

@@ -162,7 +162,9 @@ def write_report(
     findings = storage.read_findings_csv(spark, f"{base}/findings_csv")
     tables = [("Combined", findings), *parts]
     if run_scope:
-        for name, (key, df) in zip(REPORT_TABLES[3:], B.scope_tables(sales, thresholds=thresholds).items()):
+        bench = storage.materialise(spark, B.peer_benchmarks(sales, thresholds=thresholds), f"{work}/benchmarks")
+        scope = B.scope_tables(sales, thresholds=thresholds, bench=bench)
+        for name, (key, df) in zip(REPORT_TABLES[3:], scope.items()):
             tables.append((name, storage.materialise(spark, df, f"{work}/{key}")))
     written = storage.write_tables(spark, tables, f"{base}/tables")
     positions = spark.createDataFrame(
