@@ -98,7 +98,15 @@ def test_requests_equal_separate_runs(spark, sales):
     assert manifests[2]["records"] == sum(1 for r in findings.collect() if r["request_id"] == 2)
     kpis = {r["request_id"]: r for r in S.request_kpis(sales, requests).collect()}
     assert set(kpis) == {1, 2, 3, 6, 7} and kpis[7]["lines"] == 0 and kpis[7]["first_date"] is None
-    assert kpis[2]["lines"] == scoped_sales(sales, [2024], role="Regional Manager", identity=manager).count()
+    for rid, role, ident, years, quarters, months, _, _ in reqs:
+        if rid in (4, 5):
+            continue
+        alone = K.sales_kpis(scoped_sales(sales, years or (), quarters or (), months or (), role, ident)).first()
+        got_row = kpis[rid]
+        if alone["lines"] == 0:
+            assert got_row["lines"] == 0 and got_row["stores"] == 0 and got_row["revenue"] == 0
+            continue
+        assert rows([tuple(got_row)[1:]]) == rows([tuple(alone)]), rid
 
 
 def test_unknown_role_and_missing_identity_raise(sales):
