@@ -13,7 +13,9 @@ from fieldsales.plans import jobs
 
 @pytest.fixture(scope="module")
 def sales(spark, data_dir):
-    return jobs.sales(spark, f"{data_dir}/sf0.01").cache()
+    df = jobs.sales(spark, f"{data_dir}/sf0.01").cache()
+    yield df
+    df.unpersist()
 
 
 def test_approx_kpis_within_five_percent(sales):

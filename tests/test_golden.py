@@ -16,7 +16,9 @@ from tests.golden import golden_sales
 
 @pytest.fixture(scope="module")
 def sales(spark):
-    return golden_sales(spark).cache()
+    df = golden_sales(spark).cache()
+    yield df
+    df.unpersist()
 
 
 def test_kpis(sales):

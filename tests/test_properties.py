@@ -16,17 +16,23 @@ from tests.compare import rows
 
 @pytest.fixture(scope="module")
 def raw(spark, data_dir):
-    return jobs.raw_lines(spark, f"{data_dir}/odd").cache()
+    df = jobs.raw_lines(spark, f"{data_dir}/odd").cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def sales(raw):
-    return clean_invoice_lines(raw).cache()
+    df = clean_invoice_lines(raw).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
 def shuffled(sales):
-    return sales.orderBy(F.xxhash64(*sales.columns)).repartition(5).cache()
+    df = sales.orderBy(F.xxhash64(*sales.columns)).repartition(5).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.mark.parametrize("analysis", [

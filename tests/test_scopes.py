@@ -21,7 +21,9 @@ from tests.compare import rows
 
 @pytest.fixture(scope="module")
 def sales(spark, data_dir):
-    return jobs.sales(spark, f"{data_dir}/sf0.01").cache()
+    df = jobs.sales(spark, f"{data_dir}/sf0.01").cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -133,4 +135,5 @@ def test_per_upload_equals_separate_runs(spark, data_dir):
     for (file_id,) in ingested.select("file_id").distinct().collect():
         alone = ingested.where(F.col("file_id") == file_id).drop("file_id", "row_number")
         want += [(file_id, *r) for r in FD.combined_findings(alone).select(*FINDINGS_COLUMNS).collect()]
+    ingested.unpersist()
     assert got == rows(want)

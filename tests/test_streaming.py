@@ -29,7 +29,9 @@ def _same(a, b):
 
 @pytest.fixture(scope="module")
 def raw(spark, data_dir):
-    return spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet").cache()
+    df = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet").cache()
+    yield df
+    df.unpersist()
 
 
 def test_kpis_resume_and_replay(spark, raw, tmp_path):
