@@ -68,6 +68,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_digests(docs: DataFrame) -> DataFrame:
+    """Each text's number of ids, digest of ids and digest of the decoded bytes."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     decoded = decode_documents(encode_documents(docs, ranks), ranks)
     return decoded.select(

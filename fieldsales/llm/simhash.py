@@ -44,7 +44,8 @@ def simhash_groups(
 
     Null, empty and blank texts have the fingerprint 0, which links like any
     other. Repeated rows are returned as often as they occur. A row whose doc_id
-    is null gets a group only through other rows with its fingerprint's links.
+    is null is in the group of the documents with its fingerprint; without any, its
+    group is null.
     """
     prints = workspace.keep(fingerprints(docs, shingle_words), "fingerprints")
     # Equal fingerprints are one node, named after its smallest document.
@@ -55,6 +56,18 @@ def simhash_groups(
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without the documents that aren't the first of their group.
+
+    ``groups`` comes from :func:`simhash_groups`. Of rows that share a doc_id one
+    stays, and so does one row of each text without a doc_id.
+    """
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_hash"))
+    first = rows.join(later, F.col("doc_id") == F.col("_later"), "left_anti").dropDuplicates(["doc_id", "text_hash"])
+    return first.select("row.*")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every document."""
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ class Settings:
 
     docs_per_label: int = 1500
     buckets: int = 1 << 18
-    steps: int = 150
+    steps: int = 120
     rate: float = 0.1
-    decay: float = 1e-4
-    least_docs: int = 2
+    decay: float = 0.2
+    least_docs: int = 3
     toxic_from: float = 0.3
 
 
@@ -193,3 +194,15 @@ def _worst(text: str, scores: np.ndarray, least: float) -> list[dict]:
     chosen = np.flatnonzero(scores >= min(least, scores.max()))
     sentences = SENTENCE.findall(text)
     return [{"number": int(at), "sentence": sentences[at].strip()} for at in chosen]
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``toxic_from``."""
+
+    @F.pandas_udf("double")
+    def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        words = model.words()
+        for batch in texts:
+            yield pd.Series([noisy_or(model.sentence_scores(text or "", words)) for text in batch], dtype=float)
+
+    return docs.where(toxicity(F.col("text").cast("string")) < model.settings.toxic_from)
