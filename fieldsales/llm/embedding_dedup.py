@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.llm.components import block_roots, connected_components
-from fieldsales.llm.groups import BLOCK_COLUMNS, comparison_blocks, whole_blocks
+from fieldsales.llm.groups import BLOCK_COLUMNS, comparison_blocks, run_starts, whole_blocks
 from fieldsales.llm.vectors import is_finite, matrix
 from fieldsales.llm.workspace import Workspace
 
@@ -113,12 +113,15 @@ def near_vectors(nodes: DataFrame, rows: int, least_cosine: float, recall: float
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names[:-1]), lists], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_blocks(batches, ("width", *BLOCK_COLUMNS), BLOCK_ROWS):
-            widths = block["width"].to_numpy()
+        for table in whole_blocks(batches, BLOCK_COLUMNS, BLOCK_ROWS):
+            starts = run_starts(table, BLOCK_COLUMNS)
+            number = np.repeat(np.arange(len(starts)), np.diff(starts, append=table.num_rows))
+            widths = table["width"].to_numpy()
             for width in np.unique(widths):
-                yield links_in(block.filter(pa.array(widths == width)))
+                yield links_in(table.filter(pa.array(widths == width)), number[widths == width])
 
-    def links_in(block: pa.Table) -> pa.RecordBatch:
+    def links_in(block: pa.Table, number: np.ndarray) -> pa.RecordBatch:
+        """Links within each block of a table that holds several; ``number`` tells them apart."""
         unit = units(matrix(block["vector"]))
         ids, copies, bundle = (block[name].to_numpy() for name in ("node", "copies", "bundle"))
         crossing = block["low"].to_numpy() != block["high"].to_numpy()
@@ -134,7 +137,7 @@ def near_vectors(nodes: DataFrame, rows: int, least_cosine: float, recall: float
             left, right = np.nonzero(collisions >= least)
             left += at
             # Count a pair only in the first bundle in which both have the same signs.
-            once = (left != right) & (bundle[left] == bundle[right])
+            once = (left != right) & (number[left] == number[right])
             once &= ~crossing[left] | (part[left] != part[right])
             left, right = left[once], right[once]
             agree = codes[left] == codes[right]

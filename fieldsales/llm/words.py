@@ -14,7 +14,7 @@ class WordVectors(dict):
     bounded by that and the words of one text.
     """
 
-    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 200_000):
+    def __init__(self, vector: Callable[[str], np.ndarray], width: int, limit: int = 100_000):
         super().__init__()
         self.vector, self.limit = vector, limit
         self.values = np.zeros((1024, width), np.float32)
