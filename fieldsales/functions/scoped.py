@@ -13,28 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Number of salt buckets a per-scope table is replicated into. A hot scope's
-# rows are spread over this many join partitions; the replicated side has one
-# row per scope and bucket.
-SALT_BUCKETS = 32
-
-
 def attach(
     rows: DataFrame,
     per_scope: DataFrame,
     by: Sequence[str],
     how: str = "inner",
-    salt_buckets: int = SALT_BUCKETS,
+    salt_buckets: int | None = None,
     salt_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join a one-row-per-scope table onto ``rows`` by the scope columns.
 
     The per-scope side is replicated into ``salt_buckets`` copies and each row
-    picks a bucket from a hash of its own columns (``salt_on``, default all),
+    picks a bucket from a hash of its own columns (``salt_on``, default all;
+    as many buckets as shuffle partitions unless given),
     so a scope holding a third of all rows still spreads over many tasks. The
     hash is deterministic, so a retried task lands rows in the same buckets. When the per-scope side is small,
     adaptive execution turns this into a broadcast hash join.
     """
+    salt_buckets = salt_buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt_cols = list(salt_on) if salt_on else rows.columns
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets))
     left = rows.withColumn("_salt", salt.cast("int"))

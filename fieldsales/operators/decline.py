@@ -22,7 +22,7 @@ from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.operators.cross_sell import sql_profiles
 from fieldsales.functions.text import money, sentence
 from fieldsales.operators.periods import (
-    all_present, consecutive_periods, grain_rows, latest_periods,
+    all_present, consecutive_periods, in_periods, period_rows, latest_periods,
 )
 from fieldsales.schema import DECLINE_KEYS, FINDINGS_COLUMNS, STORE_ATTRIBUTES
 
@@ -60,9 +60,12 @@ def decline_groups(
             F.struct(F.col("current_period").alias("period"), F.lit(True).alias("is_cur")),
         )).alias("r"),
     ).select(*by, *pair_cols, "r.period", "r.is_cur")
+    # The calendar bounds the number of labels, so they may come to the driver. As
+    # literals they keep other lines from being read, expanded or shuffled.
+    compared = [tuple(row) for row in roles.select("period_type", "period").distinct().collect()]
 
-    lines = sales.where(all_present(keys)).select(
-        *by, *keys, "invoice_no", "line_total", F.explode(grain_rows()).alias("g")
+    lines = sales.where(all_present(keys)).where(in_periods(compared)).select(
+        *by, *keys, "invoice_no", "line_total", F.explode(period_rows(compared)).alias("g")
     ).select(*by, *keys, "invoice_no", "line_total", "g.period_type", "g.period")
     # A pair only counts when both of its periods have lines with every key
     # present (otherwise every group would look like a full drop). The periods

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,25 @@ def grain_rows() -> Column:
     ])
 
 
+def _labels(periods: Sequence[tuple[str, str]]) -> list[tuple[Grain, list[str]]]:
+    return [(g, [label for kind, label in periods if kind == g.period_type]) for g in GRAINS]
+
+
+def in_periods(periods: Sequence[tuple[str, str]]) -> Column:
+    """True for a row in any of the (period_type, label) ``periods``."""
+    tests = [grain_label(g).isin(labels) for g, labels in _labels(periods) if labels]
+    return reduce(or_, tests, F.lit(False))
+
+
+def period_rows(periods: Sequence[tuple[str, str]]) -> Column:
+    """The row's (period_type, label) structs that are among ``periods``, for ``explode``."""
+    rows = [
+        F.when(grain_label(g).isin(labels), F.struct(F.lit(g.period_type).alias("period_type"), grain_label(g).alias("period")))
+        for g, labels in _labels(periods) if labels
+    ]
+    return F.array_compact(F.array(*rows)) if rows else F.array_compact(grain_rows())
+
+
 def observed_periods(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per scope and grain, the distinct observed labels in descending order.
 
@@ -45,10 +65,18 @@ def observed_periods(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _every_grain(sales: DataFrame) -> DataFrame:
+    """One row per grain, also where there are no sales."""
+    return sales.sparkSession.createDataFrame([(g.period_type,) for g in GRAINS], "period_type string")
+
+
 def latest_periods(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Latest and second-latest observed label of each grain (previous null if only one)."""
     by = list(by)
-    return observed_periods(sales, by).select(
+    observed = observed_periods(sales, by)
+    if not by:
+        observed = _every_grain(sales).join(observed, "period_type", "left")
+    return observed.select(
         *by,
         "period_type",
         F.get(F.col("labels"), 1).alias("previous_period"),

@@ -391,7 +391,7 @@ def run_manifest(spark: SparkSession, tables: str) -> DataFrame:
 def sales_report(spark: SparkSession, tables: str) -> DataFrame:
     """The whole report from raw lines: snapshot, findings CSV, tables, manifest."""
     base = storage.run_folder(spark, "sales_report")
-    return R.sales_report(spark, raw_lines(spark, tables), base)
+    return R.sales_report(spark, spark.read.parquet(f"{tables}/invoice_lines.parquet"), base)
 
 
 def request_reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -453,27 +453,35 @@ def per_upload_findings(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
+def table_stream(tables: str, name: str) -> str:
+    """A path from which a stream reads a table stored as one file or as a folder of part files.
+
+    The file source takes a plain path for a folder; a pattern matches either.
+    """
+    return f"{tables}/{name}.parque[t]"
+
+
 def streaming_sales_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the raw lines file through the running KPI job; return the figures after all rows."""
     state = storage.run_folder(spark, "streaming_sales_kpis")
-    return ST.streaming_sales_kpis(spark, tables, state, pattern="invoice_lines.parquet")
+    return ST.streaming_sales_kpis(spark, table_stream(tables, "invoice_lines"), state)
 
 
 def streaming_period_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly revenue per decline group maintained by a stream, late lines included."""
     state = storage.run_folder(spark, "streaming_period_revenue")
-    return ST.streaming_period_revenue(spark, tables, state, pattern="invoice_lines.parquet")
+    return ST.streaming_period_revenue(spark, table_stream(tables, "invoice_lines"), state)
 
 
 def incremental_upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the upload table's file through the continuous ingest; return the cleaned table."""
     base = storage.run_folder(spark, "incremental_upload_ingest")
     return SU.incremental_upload_ingest(
-        spark, tables, f"{base}/sales", f"{base}/state", pattern="upload_files.parquet"
+        spark, table_stream(tables, "upload_files"), f"{base}/sales", f"{base}/state"
     )
 
 
 def upsert_store_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the uploads through the store-profile merge; return the latest profile table."""
     state = storage.run_folder(spark, "upsert_store_profiles")
-    return SU.upsert_store_profiles(spark, tables, state, pattern="upload_files.parquet")
+    return SU.upsert_store_profiles(spark, table_stream(tables, "upload_files"), state)

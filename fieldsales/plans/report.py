@@ -8,7 +8,6 @@ the lineage of the later jobs stays short.
 from __future__ import annotations
 
 import calendar
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +23,7 @@ from fieldsales.operators.findings import combined_findings, findings_order
 from fieldsales.operators.scoping import role_filter, scoped_sales
 from fieldsales.schema import FINDINGS_COLUMNS
 from fieldsales.sources import storage
-from fieldsales.sources.raw import missing_columns
-
-log = logging.getLogger(__name__)
+from fieldsales.sources.raw import conform_raw, missing_columns, spread
 
 # Report tables in export order: name and the analysis that fills it.
 REPORT_TABLES = (
@@ -197,11 +194,10 @@ def sales_report(
     table and the run manifest. Returns the combined findings read back from
     the CSV export. An unknown role stops the run before any job starts.
     """
-    role_filter(raw, role, identity)  # validates role and identity; no job runs
     absent = missing_columns(raw)
+    raw = spread(conform_raw(raw))
+    role_filter(raw, role, identity)  # validates role and identity; no job runs
     spark.createDataFrame([(h,) for h in absent], "missing_column string").write.parquet(f"{base}/missing_columns")
-    if absent:
-        log.warning("input lacks expected columns: %s", ", ".join(absent))
     scoped = scoped_sales(clean_invoice_lines(raw), years, quarters, months, role, identity)
     storage.write_snapshot(scoped, f"{base}/snapshot")
     sales = storage.read_snapshot(spark, f"{base}/snapshot")

@@ -11,6 +11,8 @@ from fieldsales.config import EXPORT_HEADERS, HEADER_TO_COLUMN, RAW_COLUMNS
 
 log = logging.getLogger(__name__)
 
+REQUIRED_HEADERS = ("StoreID", "Date", "Product")
+
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines stored as Parquet with every column as text."""
@@ -55,10 +57,17 @@ def missing_columns(df: DataFrame) -> list[str]:
 
 
 def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Project to the raw columns, adding absent ones as null text and warning about them."""
+    """Project to the raw columns, adding absent ones as null text and warning about them.
+
+    Without a store, date or product no line can be used, so a table that lacks
+    one of those columns is refused.
+    """
     absent = missing_columns(df)
     if absent:
         log.warning("input lacks expected columns: %s", ", ".join(absent))
+    lacking = [h for h in REQUIRED_HEADERS if h in absent]
+    if lacking:
+        raise ValueError(f"input lacks required columns: {', '.join(lacking)}")
     have = set(df.columns)
     cols = [F.col(c) for c in keep] + [
         F.col(c).cast("string") if c in have else F.lit(None).cast("string").alias(c)

@@ -8,6 +8,7 @@ deletes another's output and executors on every node can reach it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FINDINGS_SCHEMA
+from fieldsales.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FINDINGS_SCHEMA, RAW_SCHEMA
 from fieldsales.sources.raw import read_invoice_lines
 
 
@@ -56,36 +57,33 @@ def read_snapshot(spark: SparkSession, path: str, years: Sequence[int] = ()) ->
     return df.select(*CLEAN_COLUMNS)
 
 
-# CSV options that let every finding survive a round trip: null is written as
-# the marker \N (so it stays distinct from empty text, which is written as a
-# quoted empty field), fields with commas, quotes or line breaks are quoted with
-# doubled quotes, and surrounding spaces are kept (the writer would otherwise
-# trim them). Text that is exactly \N would read back as null.
-NULL_MARKER = "\\N"
+# CSV options that let every finding survive a round trip: null is an empty field
+# and empty text a quoted empty one, fields with commas, quotes or line breaks are
+# quoted with doubled quotes, and surrounding spaces are kept (the writer would
+# otherwise trim them).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "lineSep": "\n",
 }
+CSV_WRITE = {"nullValue": "", "emptyValue": '""', "lineSep": "\n"}
+# An unquoted empty field is null in any case; no text may count as null besides.
+CSV_READ = {"nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_findings_csv(findings: DataFrame, path: str) -> None:
     """Write findings as CSV files with a header row of the findings column names."""
-    findings.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    findings.write.mode("errorifexists").options(**CSV_OPTIONS, **CSV_WRITE).csv(path)
 
 
 def read_findings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported findings with the fixed findings schema (no inference)."""
     return (
         spark.read.schema(FINDINGS_SCHEMA)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
+        .options(**CSV_OPTIONS, **CSV_READ)
         .csv(path)
     )
 
@@ -132,6 +130,17 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']}-{row['bytes']}-{row['h']}".replace("-", "_")
 
 
+def rules_fingerprint(spark: SparkSession, clean) -> str:
+    """A key that changes whenever ``clean`` would plan other columns, filters or literals.
+
+    It digests the plan that ``clean`` makes for an empty table, without the ids
+    that Spark gives its columns in each session.
+    """
+    plan = clean(spark.createDataFrame([], RAW_SCHEMA))._jdf.queryExecution().analyzed().toJSON()
+    stable = re.sub(r'"(id|jvmId|planId|plan-id)":("[^"]*"|\d+)', "", plan)
+    return hashlib.sha256(stable.encode()).hexdigest()[:16]
+
+
 def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str | None = None) -> DataFrame:
     """The cleaned sales of the raw export at ``raw_path``, materialised once per input version.
 
@@ -139,13 +148,14 @@ def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str
     read the sales several times would repeat that work in every branch of
     their plan. The cleaned rows are therefore written once as a
     year-partitioned Parquet snapshot under ``base`` (default: the shared
-    folder), keyed by :func:`input_fingerprint`, and later runs on the same
-    input read the snapshot. A snapshot is used only after its write has
+    folder), keyed by :func:`input_fingerprint` and :func:`rules_fingerprint`, and
+    later runs with the same input and rules read the snapshot. A snapshot is used only after its write has
     committed and been recorded in the ``ready`` list; concurrent builders each
     write their own folder, so none ever sees another's partial output.
     ``clean`` maps the raw DataFrame to cleaned sales.
     """
-    root = f"{base or shared_folder(spark)}/fieldsales/clean_sales/{input_fingerprint(spark, raw_path)}"
+    key = f"{input_fingerprint(spark, raw_path)}_{rules_fingerprint(spark, clean)}"
+    root = f"{base or shared_folder(spark)}/fieldsales/clean_sales/{key}"
     try:
         ready = spark.read.parquet(f"{root}/ready").select("path").first()
     except AnalysisException:
