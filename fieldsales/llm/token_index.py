@@ -27,27 +27,17 @@ KEYS_PER_BUCKET = 4096
 SLOT = np.dtype([("check", "<u4"), ("shard", "<i4"), ("first", "<i8"), ("tokens", "<i8")])
 
 
-class WordEncoder:
-    """Encodes texts by the ids of their words, each distinct word being encoded once.
+class TextEncoder:
+    """Encodes one text after the other, without special tokens, into ids of type ``kind``."""
 
-    Right for tokenizers that drop white space and never join words across it.
-    """
-
-    def __init__(self, tokenizer_json: str, limit: int = 300_000):
+    def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
-        """The text's ids, without special tokens, as little-endian integers of type ``kind``."""
-        words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        # The batch call leaves out the offsets that a single one works out for each token.
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.kind).tobytes()
 
 
 @dataclass
@@ -79,10 +69,10 @@ def write_token_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder
     index has the first.
     """
     spark = docs.sparkSession
-    encoder_kind = WordEncoder(tokenizer_json).kind
+    encoder_kind = TextEncoder(tokenizer_json).kind
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = TextEncoder(tokenizer_json)
         store, base = open_store(f"{folder}/ids")
         store.create_dir(base, recursive=True)
         shard = TaskContext.get().partitionId()
