@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsales.llm.training import labelled_sample
-from fieldsales.llm.words import WordVectors
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -33,11 +31,26 @@ class Settings:
     seed: int = 5
 
 
-def subwords(word: str, settings: Settings) -> list[int]:
-    """Buckets of the word, marked at both ends, and of its parts of 2 to ``longest`` characters."""
-    marked = f"<{word}>"
-    parts = [marked[i : i + n] for n in range(2, settings.longest + 1) for i in range(len(marked) - n + 1)]
-    return [crc32(part.encode()) % settings.buckets for part in {marked, *parts}]
+def subwords(text: str, settings: Settings) -> np.ndarray:
+    """Buckets of all parts of 2 to ``longest`` characters of the text's words, repeats included.
+
+    A space before and after each word counts as one of its characters, so
+    beginnings and ends differ from what stands inside. Empty without any letter.
+    """
+    marked = f" {' '.join(WORD.findall(text.lower()))} "
+    if not any(map(str.isalpha, marked)):
+        return np.zeros(0, np.int64)
+    codes = np.frombuffer(marked.encode("utf-32-le"), "<u4")
+    space = codes == ord(" ")
+    hashes, in_word, found = codes, np.ones(len(codes), bool), []
+    for length in range(2, settings.longest + 1):
+        hashes = hashes[:-1] * np.uint32(0x01000193) + codes[length - 1 :]
+        in_word = in_word[:-1]
+        if length > 2:
+            in_word = in_word & ~space[length - 2 : -1]
+        found.append(hashes[in_word])
+    mixed = np.concatenate(found) * np.uint32(0x9E3779B1)
+    return ((mixed ^ mixed >> np.uint32(15)) % np.uint32(settings.buckets)).astype(np.int64)
 
 
 @dataclass
@@ -51,22 +64,13 @@ class LanguageModel:
     temperature: float
     least_score: float
 
-    def words(self) -> WordVectors:
-        """Vectors that hold a word's summed scores and, last, its number of subwords."""
-
-        def vector(word: str) -> np.ndarray:
-            found = subwords(word, self.settings)
-            return np.append(self.scores[found].sum(axis=0), len(found))
-
-        return WordVectors(vector, len(self.languages) + 1)
-
-    def predict(self, text: str, words: WordVectors) -> tuple[str, float, bool]:
+    def predict(self, text: str) -> tuple[str, float, bool]:
         """A text's language, its probability, and whether it is too low to be relied on."""
-        numbers = words.numbers(WORD.findall(text.lower()))
-        if not len(numbers) or not self.languages:
+        found = subwords(text, self.settings)
+        if not len(found) or not self.languages:
             return UNKNOWN, 0.0, True
-        sums = words.values[numbers].sum(axis=0, dtype=np.float64)
-        chances = softmax((sums[:-1] / sums[-1] + self.bias) / self.temperature)
+        mean = self.scores[found].mean(axis=0, dtype=np.float64)
+        chances = softmax((mean + self.bias) / self.temperature)
         best = int(chances.argmax())
         return self.languages[best], float(chances[best]), bool(chances[best] < self.least_score)
 
@@ -100,11 +104,8 @@ def train_language_model(labelled: DataFrame, settings: Settings | None = None)
 
 
 def _subword_counts(text: str, settings: Settings) -> tuple[bytes, bytes]:
-    counts = np.zeros(settings.buckets, np.float32)
-    for word in WORD.findall(text.lower()):
-        np.add.at(counts, subwords(word, settings), 1)
-    found = np.flatnonzero(counts).astype(np.int32)
-    return found.tobytes(), (counts[found] / max(counts.sum(), 1)).tobytes()
+    found, counts = np.unique(subwords(text, settings), return_counts=True)
+    return found.astype(np.int32).tobytes(), (counts / max(counts.sum(), 1)).astype(np.float32).tobytes()
 
 
 def fit(texts: list[tuple[str, np.ndarray, np.ndarray]], settings: Settings) -> LanguageModel:
@@ -139,7 +140,11 @@ def _calibrate(model: LanguageModel, held: list[tuple[str, np.ndarray, np.ndarra
     truth = np.array([model.languages.index(lang) for lang, _, _ in held])
     each = np.arange(len(held))
     heats = np.geomspace(0.05, 20, 60)
-    losses = [-np.log(softmax(logits / heat)[each, truth] + 1e-12).mean() for heat in heats]
+    # A small doubt about every label keeps scores below 1 where all predictions are right.
+    doubt = 1 / (len(held) + 2)
+    wanted = np.full(logits.shape, doubt / logits.shape[1])
+    wanted[each, truth] += 1 - doubt
+    losses = [-(wanted * np.log(softmax(logits / heat) + 1e-12)).sum() for heat in heats]
     model.temperature = float(heats[int(np.argmin(losses))])
     chances = softmax(logits / model.temperature)
     right = chances.argmax(axis=1) == truth
@@ -157,9 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = model.words()
         for batch in batches:
-            found = [model.predict(text.as_py() or "", words) for text in batch["text"]]
+            found = [model.predict(text.as_py() or "") for text in batch["text"]]
             langs, scores, rejected = zip(*found) if found else ((), (), ())
             columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "lang_pred", "score", "rejected"])
