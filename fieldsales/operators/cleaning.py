@@ -163,22 +163,22 @@ def _sql_present(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN ({tokens}) THEN NULL ELSE {c} END"
 
 
-def _sql_strip(expr: str) -> str:
+def sql_strip(expr: str) -> str:
     return f"trim({expr}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
 def _sql_number(c: str, cast: str) -> str:
-    t = _sql_strip(_sql_present(c))
+    t = sql_strip(_sql_present(c))
     return f"CASE WHEN regexp_full_match({t}, '{P.DECIMAL_LITERAL[1:-1]}') THEN TRY_CAST({t} AS {cast}) END"
 
 
 def _sql_part(parts: str, i: int) -> str:
-    p = _sql_strip(f"{parts}[{i}]")
+    p = sql_strip(f"{parts}[{i}]")
     return f"CASE WHEN regexp_full_match({p}, '{P.DECIMAL_LITERAL[1:-1]}') THEN TRY_CAST({p} AS DOUBLE) END"
 
 
 def _sql_minutes_or_null(c: str) -> str:
-    t = _sql_strip(_sql_present(c))
+    t = sql_strip(_sql_present(c))
     parts = f"string_split({t}, ':')"
     h, m, s = _sql_part(parts, 1), _sql_part(parts, 2), _sql_part(parts, 3)
     clock = (
@@ -199,7 +199,7 @@ def _sql_visits(c: str) -> str:
 
 
 def _sql_date(c: str) -> str:
-    t = _sql_strip(_sql_present(c))
+    t = sql_strip(_sql_present(c))
     dm = P.DAY_FIRST_DATE[1:-1]
     day_first = (
         f"TRY_CAST(regexp_extract({t}, '{dm}', 3) || '-' || lpad(regexp_extract({t}, '{dm}', 2), 2, '0')"

@@ -236,9 +236,24 @@ def decline_by_store_product(
     A salesperson change or a renamed store no longer splits a store's revenue,
     so it cannot look like a collapse.
     """
+    return _by_store_product(sales, profiles, latest_pairs(sales, by), by, thresholds)
+
+
+def decline_history_by_store_product(
+    sales: DataFrame,
+    profiles: DataFrame,
+    by: Sequence[str] = (),
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """As :func:`decline_by_store_product`, for every pair of consecutive observed periods."""
+    return _by_store_product(sales, profiles, consecutive_periods(sales, by), by, thresholds)
+
+
+def _by_store_product(
+    sales: DataFrame, profiles: DataFrame, pairs: DataFrame, by: Sequence[str], thresholds: Thresholds
+) -> DataFrame:
     by = list(by)
-    groups = decline_groups(sales, latest_pairs(sales, by), by, keys=("store_id", "product"),
-                            thresholds=thresholds)
+    groups = decline_groups(sales, pairs, by, keys=("store_id", "product"), thresholds=thresholds)
     attrs = profiles.select(*by, "store_id", *STORE_ATTRIBUTES)
     return as_findings(groups.join(attrs, [*by, "store_id"], "left"), by)
 
@@ -413,6 +428,14 @@ DECLINE_BY_STORE_PRODUCT_SQL = (
     + f"\nSELECT {_FINDINGS_LIST} FROM findings"
 )
 
+# The same for every pair of consecutive observed periods.
+DECLINE_HISTORY_BY_STORE_PRODUCT_SQL = (
+    "WITH " + _sql_decline(
+        "SELECT period_type, before AS previous_period, period AS current_period "
+        "FROM ordered WHERE before IS NOT NULL", keys=("store_id", "product"), profiled=True)
+    + f"\nSELECT {_FINDINGS_LIST} FROM findings"
+)
+
 # Decline findings inside every regional manager's own scope.
 MANAGER_DECLINE_FINDINGS_SQL = (
     "WITH " + _sql_decline("SELECT * FROM latest WHERE previous_period IS NOT NULL",

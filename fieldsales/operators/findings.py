@@ -43,6 +43,26 @@ def combined_findings(
     return out
 
 
+FINDING_KEY = ("store_id", "product", "analysis_type", "reason_type")
+
+
+def findings_changes(earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Which findings of two reports are new, ongoing or gone, with their impact in each.
+
+    A finding is told by its store, product, analysis and reason, so a decline
+    that becomes a full drop is one finding gone and another one new.
+    """
+    both = earlier.select(*FINDING_KEY, F.lit(False).alias("now"), "impact").unionByName(
+        current.select(*FINDING_KEY, F.lit(True).alias("now"), "impact")
+    )
+    was, now = F.count_if(~F.col("now")) > 0, F.count_if("now") > 0
+    return both.groupBy(*FINDING_KEY).agg(
+        F.when(~was, "New").when(~now, "Gone").otherwise("Ongoing").alias("status"),
+        F.max(F.when(~F.col("now"), F.col("impact"))).alias("previous_impact"),
+        F.max(F.when(F.col("now"), F.col("impact"))).alias("current_impact"),
+    )
+
+
 def ranked(findings: DataFrame) -> DataFrame:
     """Findings in display order (for output only)."""
     return findings.orderBy(*findings_order())

@@ -38,6 +38,15 @@ def sales_kpis(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sales.groupBy(*by).agg(*aggs) if by else sales.agg(*aggs)
 
 
+MONTHLY_COLUMNS = ("lines", "revenue", "stores", "products", "invoices", "salespeople", "first_date", "last_date")
+
+
+def manager_kpis_by_month(sales: DataFrame) -> DataFrame:
+    """The headline figures of each regional manager's scope in every month with sales."""
+    scoped = sales.where("regional_manager is not null").withColumn("scope_manager", F.col("regional_manager"))
+    return sales_kpis(scoped, ["scope_manager", "month"]).select("scope_manager", "month", *MONTHLY_COLUMNS)
+
+
 def approx_sales_kpis(sales: DataFrame, by: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
     """As :func:`sales_kpis`, with HyperLogLog++ estimates for the distinct counts.
 
@@ -101,6 +110,13 @@ def _sql_kpis(source: str, keys: str = "") -> str:
 # Headline figures of all cleaned sales.
 SALES_KPIS_SQL = f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL})\n" + _sql_kpis("sales")
 
+# Headline figures of every manager's scope by month.
+MANAGER_KPIS_BY_MONTH_SQL = (
+    f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL}),\n"
+    "scoped AS (SELECT regional_manager AS scope_manager, * FROM sales WHERE regional_manager IS NOT NULL)\n"
+    f"SELECT scope_manager, month, {', '.join(MONTHLY_COLUMNS)} FROM ({_sql_kpis('scoped', 'scope_manager, month')})"
+)
+
 # Headline figures of every manager's and every salesperson's scope.
 SCOPE_KPIS_SQL = (
     f"WITH sales AS ({CLEAN_INVOICE_LINES_SQL}),\n"

@@ -19,6 +19,7 @@ from fieldsales.operators import cleaning as C
 from fieldsales.operators import cross_sell as X
 from fieldsales.operators import decline as D
 from fieldsales.operators import findings as FD
+from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
 from fieldsales.operators.scoping import filter_values as _filter_values
@@ -140,6 +141,16 @@ def scope_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return S.scope_kpis(sales(spark, tables))
 
 
+def manager_kpis_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly headline figures of every regional manager's scope."""
+    return K.manager_kpis_by_month(sales(spark, tables))
+
+
+def harmonised_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned sales in which case and stray spaces no longer split stores, products, regions or people."""
+    return H.harmonised_sales(sales(spark, tables))
+
+
 def filter_values(spark: SparkSession, tables: str) -> DataFrame:
     """Values offered for filtering: years, quarters, months, managers, salespeople, regions."""
     return _filter_values(sales(spark, tables))
@@ -193,6 +204,12 @@ def decline_by_store_product(spark: SparkSession, tables: str) -> DataFrame:
     return D.decline_by_store_product(s, X.store_profiles(s))
 
 
+def decline_history_by_store_product(spark: SparkSession, tables: str) -> DataFrame:
+    """Declines between all consecutive periods, keyed on store and product only (a backfill)."""
+    s = sales(spark, tables)
+    return D.decline_history_by_store_product(s, X.store_profiles(s))
+
+
 def manager_decline_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Decline findings inside every regional manager's own scope, in one job."""
     return S.manager_decline_findings(sales(spark, tables))
@@ -330,6 +347,14 @@ def _combined(spark: SparkSession, tables: str) -> DataFrame:
     return FD.combined_findings(sales(spark, tables))
 
 
+def findings_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What is new, ongoing or gone since the report of one month earlier."""
+    s = sales(spark, tables)
+    latest = X.latest_month(s).first()[0]
+    before = s.where(F.col("month") < F.lit(latest))
+    return FD.findings_changes(FD.combined_findings(before), FD.combined_findings(s))
+
+
 def filtered_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Combined findings narrowed to region North (other filters: all)."""
     return FD.filtered_findings(_combined(spark, tables))

@@ -10,6 +10,7 @@ from fieldsales.operators import cleaning as C
 from fieldsales.operators import cross_sell as X
 from fieldsales.operators import decline as D
 from fieldsales.operators import findings as FD
+from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
 from fieldsales.operators import scoping as SC
@@ -30,6 +31,9 @@ CASES = {
     "decline_findings": (jobs.decline_findings, D.DECLINE_FINDINGS_SQL),
     "period_summary": (jobs.period_summary, D.PERIOD_SUMMARY_SQL),
     "decline_history": (jobs.decline_history, D.DECLINE_HISTORY_SQL),
+    "decline_history_by_store_product": (jobs.decline_history_by_store_product, D.DECLINE_HISTORY_BY_STORE_PRODUCT_SQL),
+    "manager_kpis_by_month": (jobs.manager_kpis_by_month, K.MANAGER_KPIS_BY_MONTH_SQL),
+    "harmonised_sales": (jobs.harmonised_sales, H.HARMONISED_SALES_SQL),
     "latest_periods": (jobs.latest_periods, D.LATEST_PERIODS_SQL),
     "decline_by_store_product": (jobs.decline_by_store_product, D.DECLINE_BY_STORE_PRODUCT_SQL),
     "manager_decline_findings": (jobs.manager_decline_findings, D.MANAGER_DECLINE_FINDINGS_SQL),
