@@ -5,12 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from zlib import crc32
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.llm.words import WordVectors
 from fieldsales.llm.workspace import Workspace
 
 NONE = "(none)"
@@ -101,22 +99,17 @@ def vocabulary_topic(text: Column, topics: int = 8, least_chars: int = 7) -> Col
     without long words, and null, have no topic (null).
     """
 
-    def one_hot(word: str) -> np.ndarray:
-        counts = np.zeros(topics, np.float32)
-        if len(word) >= least_chars:
-            counts[crc32(word.encode()) % topics] = 1
-        return counts
-
     @F.pandas_udf("string")
     def topic(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordVectors(one_hot, topics)
         for batch in texts:
-            yield pd.Series([_leading_topic(text or "", words) for text in batch], dtype=object)
+            yield pd.Series([_leading_topic(text or "", topics, least_chars) for text in batch], dtype=object)
 
     return topic(text)
 
 
-def _leading_topic(text: str, words: WordVectors) -> str | None:
-    numbers = words.numbers(text.lower().split())
-    counts = words.values[numbers].sum(axis=0)
-    return f"topic {counts.argmax()}" if counts.any() else None
+def _leading_topic(text: str, topics: int, least_chars: int) -> str | None:
+    counts = [0] * topics
+    for word in text.lower().split():
+        if len(word) >= least_chars:
+            counts[crc32(word.encode()) % topics] += 1
+    return f"topic {counts.index(max(counts))}" if any(counts) else None
