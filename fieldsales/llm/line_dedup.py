@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.llm.text_parts import comparison_key, gather_positions, key_hashes, rebuild_texts, text_or_empty
+from fieldsales.llm.text_parts import comparison_key, gather_positions, key_hashes, rebuild_texts, text_or_empty, without_end_blanks
 from fieldsales.llm.workspace import Workspace
 
 HASHES = ["h1", "h2"]
@@ -97,7 +97,9 @@ def doc_ranges(docs: DataFrame, ranges: int) -> list:
 
 def _long_lines(docs: DataFrame, least_chars: int) -> DataFrame:
     """Each line with a key of ``least_chars`` or more: its document, position and hashes."""
-    named = docs.where("doc_id is not null")
-    lines = named.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    keys = lines.select("doc_id", "text_hash", "at", comparison_key(F.col("line")).alias("line_key"))
-    return keys.where(F.length("line_key") >= least_chars).select("doc_id", "text_hash", "at", *key_hashes(F.col("line_key")))
+    # A text is hashed before it is cut, not again for each of its lines.
+    named = docs.where("doc_id is not null").withColumn("text_hash", F.xxhash64("text"))
+    lines = named.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    long = lines.where(F.length(without_end_blanks(F.col("line"))) >= least_chars)
+    keys = long.select("doc_id", "text_hash", "at", comparison_key(F.col("line")).alias("line_key"))
+    return keys.select("doc_id", "text_hash", "at", *key_hashes(F.col("line_key")))

@@ -9,9 +9,13 @@ BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def without_end_blanks(part: Column) -> Column:
+    return F.trim(part, F.lit(BLANKS))
+
+
 def comparison_key(part: Column) -> Column:
     """A part of a text without white space at its ends and with A-Z in lower case."""
-    bare = F.trim(part, F.lit(BLANKS))
+    bare = without_end_blanks(part)
     # lower() also changes letters beyond A-Z, but is faster where there are none.
     plain = F.length(bare) == F.octet_length(bare)
     return F.when(plain, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
