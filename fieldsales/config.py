@@ -32,6 +32,9 @@ RAW_COLUMNS = (
     "line_total", "invoice_total",
 )
 
+# Headers without which findings can't be worked out.
+REPORT_HEADERS = ("StoreID", "Date", "Product", "InvoiceNo", "LineTotal")
+
 HEADER_TO_COLUMN = dict(zip(EXPORT_HEADERS, RAW_COLUMNS))
 
 # Roles a report can be scoped to.

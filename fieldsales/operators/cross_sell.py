@@ -121,6 +121,30 @@ def basket_pair_counts(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def frequent_pair_counts(sales: DataFrame, by: Sequence[str], thresholds: Thresholds) -> DataFrame:
+    """The pair counts of :func:`basket_pair_counts` that pass the thresholds on counts and share.
+
+    A pair is on no more invoices than either of its products. Products that are on
+    too few of a store's invoices are therefore left out before pairs are built.
+    """
+    t, store = thresholds, [*by, "store_id"]
+    enough = lambda count: (count >= t.min_pair_invoices) & (count >= F.lit(t.min_pair_share) * F.col("store_invoices"))
+    bought = sales.where(F.col("invoice_no").isNotNull()).select(*store, "invoice_no", "product").distinct()
+    busy = store_invoices(sales, by).where(F.col("store_invoices") >= t.min_store_invoices)
+    often = bought.groupBy(*store, "product").agg(F.count(F.lit(1)).alias("product_invoices")).join(busy, store)
+    baskets = (
+        bought.join(often.where(enough(F.col("product_invoices"))), [*store, "product"])
+        .groupBy(*store, "store_invoices", "invoice_no")
+        .agg(F.sort_array(F.collect_set("product")).alias("items"))
+    )
+    return (
+        baskets.select(*store, "store_invoices", F.explode(_pairs(F.col("items"))).alias("p"))
+        .groupBy(*store, "store_invoices", "p.product_a", "p.product_b")
+        .agg(F.count(F.lit(1)).alias("pair_invoices"))
+        .where(enough(F.col("pair_invoices")))
+    )
+
+
 def _constants(reason: str, curr_period: Column) -> dict[str, Column]:
     return {
         "reason_type": F.lit(reason),
@@ -191,11 +215,7 @@ def bundle_opportunities(
     profiles = store_profiles(sales, by) if profiles is None else profiles
     means = product_stats(sales, by).select(*by, "product", F.col("mean_line_value").alias("m"))
     k, n = F.col("pair_invoices"), F.col("store_invoices")
-    pairs = basket_pair_counts(sales, by).where(
-        (n >= t.min_store_invoices)
-        & (k >= t.min_pair_invoices)
-        & (k >= F.lit(t.min_pair_share) * n)
-    )
+    pairs = frequent_pair_counts(sales, by, t)
     ma = means.select(*by, F.col("product").alias("product_a"), F.col("m").alias("m_a"))
     mb = means.select(*by, F.col("product").alias("product_b"), F.col("m").alias("m_b"))
     scored = (
@@ -225,18 +245,19 @@ def bundle_opportunities(
 def cross_sell_findings(
     sales: DataFrame, by: Sequence[str] = (), thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Missing products and bundles, keeping the highest-impact row per store, product and reason."""
+    """Missing products and bundles, keeping the highest-impact row per store, product and reason.
+
+    A missing product has one row by itself; only bundles can repeat.
+    """
     by = list(by)
     profiles = store_profiles(sales, by)
-    rows = missing_products(sales, by, thresholds, profiles).unionByName(
-        bundle_opportunities(sales, by, thresholds, profiles).select(*by, *FINDINGS_COLUMNS)
-    )
     keys = ("store_id", "product", "reason_type")
     rest = [c for c in FINDINGS_COLUMNS if c not in keys and c != "impact"]
-    best = rows.groupBy(*by, *keys).agg(
+    best = bundle_opportunities(sales, by, thresholds, profiles).groupBy(*by, *keys).agg(
         F.max(F.struct(F.col("impact"), *[F.col(c) for c in rest])).alias("b")
     )
-    return best.select(*by, *[F.col(c) if c in keys else F.col(f"b.{c}").alias(c) for c in FINDINGS_COLUMNS])
+    bundles = best.select(*by, *[F.col(c) if c in keys else F.col(f"b.{c}").alias(c) for c in FINDINGS_COLUMNS])
+    return missing_products(sales, by, thresholds, profiles).unionByName(bundles)
 
 
 # ------------------------------------------------------------- reference SQL

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldsales.config import CROSS_SELLING, DEFAULT_THRESHOLDS, ISSUE, OPPORTUNITY, Thresholds
 from fieldsales.operators.cross_sell import cross_sell_findings
 from fieldsales.operators.decline import decline_findings
-from fieldsales.schema import DISPLAY_COLUMNS, FINDINGS_COLUMNS, FINDINGS_SCHEMA
+from fieldsales.schema import DISPLAY_COLUMNS, FINDINGS_COLUMNS, FINDINGS_SCHEMA, STORE_ATTRIBUTES
 
 def findings_order() -> list:
     """Display order of findings: impact first, then a total order on the key."""
@@ -43,6 +43,25 @@ def combined_findings(
     return out
 
 
+COORDINATES = ("store_latitude", "store_longitude")
+
+
+def fill_absent(sales: DataFrame, absent: Sequence[str]) -> DataFrame:
+    """Sales in which the store attributes among ``absent`` hold one constant.
+
+    An export may lack such a column altogether. A constant neither splits groups nor
+    drops rows, where a null would drop every row. :func:`blank_absent` undoes it.
+    """
+    fill = {c: F.lit(0.0) if c in COORDINATES else F.lit("") for c in STORE_ATTRIBUTES if c in absent}
+    return sales.withColumns(fill) if fill else sales
+
+
+def blank_absent(findings: DataFrame, absent: Sequence[str]) -> DataFrame:
+    """Findings with null for the coordinates among ``absent``; absent text stays empty."""
+    blank = {c: F.lit(None).cast("double") for c in COORDINATES if c in absent}
+    return findings.withColumns(blank) if blank else findings
+
+
 FINDING_KEY = ("store_id", "product", "analysis_type", "reason_type")
 
 

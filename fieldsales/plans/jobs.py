@@ -426,9 +426,9 @@ def request_reports(spark: SparkSession, tables: str) -> DataFrame:
     base = storage.run_folder(spark, "request_reports")
     findings, rejected = S.request_reports(s, requests, work=f"{base}/work")
     rejected.write.parquet(f"{base}/rejected")
-    # One task per request folder, so each request's findings land in one file.
-    findings.repartition("request_id").write.partitionBy("request_id").parquet(f"{base}/findings")
-    out = spark.read.parquet(f"{base}/findings")
+    # Small requests are written as one file each; large ones are split over several tasks.
+    findings.hint("rebalance", "request_id").write.partitionBy("request_id").parquet(f"{base}/findings")
+    out = spark.read.schema(findings.schema).parquet(f"{base}/findings")
     S.request_manifests(s, requests, out).write.parquet(f"{base}/manifests")
     return out.select(F.col("request_id").cast("bigint"), *FD.FINDINGS_COLUMNS)
 
@@ -456,10 +456,11 @@ def upload_missing_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upload_ingest(spark: SparkSession, tables: str) -> DataFrame:
-    """Ingest every upload; write the cleaned rows by year and the missing columns per file."""
+    """Ingest every upload; write the cleaned rows by year, the missing columns per file and unreadable files."""
     uploads = upload_files(spark, tables)
     base = storage.run_folder(spark, "upload_ingest")
     U.upload_missing_columns(uploads).write.parquet(f"{base}/missing_columns")
+    U.unreadable_uploads(uploads).write.parquet(f"{base}/rejected")
     U.upload_ingest(uploads).write.partitionBy("year").parquet(f"{base}/sales")
     return spark.read.schema(U.INGEST_SCHEMA).parquet(f"{base}/sales").select(*U.INGEST_COLUMNS)
 

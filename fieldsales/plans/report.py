@@ -13,16 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsales.config import DEFAULT_THRESHOLDS, ROLE_MANAGEMENT, Thresholds
+from fieldsales.config import DEFAULT_THRESHOLDS, EXPORT_HEADERS, RAW_COLUMNS, ROLE_MANAGEMENT, Thresholds
 from fieldsales.functions.scoped import combine
 from fieldsales.operators import benchmarks as B
 from fieldsales.operators.cleaning import clean_invoice_lines
 from fieldsales.operators.cross_sell import cross_sell_findings
 from fieldsales.operators.decline import decline_findings
-from fieldsales.operators.findings import combined_findings, findings_order
+from fieldsales.operators.findings import blank_absent, combined_findings, fill_absent, findings_order
 from fieldsales.operators.scoping import role_filter, scoped_sales
 from fieldsales.schema import FINDINGS_COLUMNS
 from fieldsales.sources import storage
+from fieldsales.sources.exports import read_export_folder
 from fieldsales.sources.raw import conform_raw, missing_columns, spread
 
 # Report tables in export order: name and the analysis that fills it.
@@ -136,22 +137,25 @@ def write_report(
     run_cross_sell: bool = True,
     run_scope: bool = True,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    absent: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Compute every enabled analysis once and write the report tables under ``base``.
 
     Each analysis is materialised once under ``base/work``; the combined
     findings are the union of those files, exported as CSV and read back, and
     the non-empty tables are then copied to ``base/tables``. Returns the combined
-    findings (from the CSV) and the list of written tables.
+    findings (from the CSV) and the list of written tables. ``absent`` names columns
+    that the export lacks; they take no part in any grouping.
     """
+    sales = fill_absent(sales, absent)
     work = f"{base}/work"
     parts: list[tuple[str, DataFrame]] = []
     if run_decline:
         parts.append(("Period Analysis", storage.materialise(
-            spark, decline_findings(sales, thresholds=thresholds), f"{work}/period_analysis")))
+            spark, blank_absent(decline_findings(sales, thresholds=thresholds), absent), f"{work}/period_analysis")))
     if run_cross_sell:
         parts.append(("Cross Selling", storage.materialise(
-            spark, cross_sell_findings(sales, thresholds=thresholds), f"{work}/cross_selling")))
+            spark, blank_absent(cross_sell_findings(sales, thresholds=thresholds), absent), f"{work}/cross_selling")))
     combined = combined_findings(sales, False, False)
     for _, df in parts:
         combined = combined.unionByName(df)
@@ -173,6 +177,38 @@ def write_report(
     return findings.select(*FINDINGS_COLUMNS), listing
 
 
+def absent_columns(headers: Sequence[str]) -> list[str]:
+    """The raw columns that belong to export headers."""
+    return [c for h, c in zip(EXPORT_HEADERS, RAW_COLUMNS) if h in headers]
+
+
+def export_findings(spark: SparkSession, raw: DataFrame, base: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Combined findings of raw lines that may lack optional columns.
+
+    An absent column takes no part in any grouping; in the findings it is empty
+    text or a null coordinate. Writes the absent columns' headers, the cleaned
+    lines and the findings as CSV under ``base``.
+    """
+    headers = missing_columns(raw)
+    absent = absent_columns(headers)
+    lines = clean_invoice_lines(conform_raw(raw))
+    spark.createDataFrame([(h,) for h in headers], "missing_column string").write.parquet(f"{base}/missing_columns")
+    sales = fill_absent(storage.materialise(spark, lines, f"{base}/sales"), absent)
+    storage.write_findings_csv(blank_absent(combined_findings(sales, thresholds=thresholds), absent), f"{base}/findings_csv")
+    return storage.read_findings_csv(spark, f"{base}/findings_csv")
+
+
+def export_folder_report(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    """Combined findings over all CSV exports in ``folder``, taken as one sales history.
+
+    Also writes under ``base`` which columns each file lacks and which files were set aside.
+    """
+    exports = read_export_folder(spark, folder)
+    exports.missing.write.parquet(f"{base}/missing_by_file")
+    exports.rejected.write.parquet(f"{base}/rejected")
+    return export_findings(spark, exports.lines, f"{base}/report")
+
+
 def sales_report(
     spark: SparkSession,
     raw: DataFrame,
@@ -194,15 +230,16 @@ def sales_report(
     table and the run manifest. Returns the combined findings read back from
     the CSV export. An unknown role stops the run before any job starts.
     """
-    absent = missing_columns(raw)
+    headers = missing_columns(raw)
+    absent = absent_columns(headers)
     raw = spread(conform_raw(raw))
     role_filter(raw, role, identity)  # validates role and identity; no job runs
-    spark.createDataFrame([(h,) for h in absent], "missing_column string").write.parquet(f"{base}/missing_columns")
+    spark.createDataFrame([(h,) for h in headers], "missing_column string").write.parquet(f"{base}/missing_columns")
     scoped = scoped_sales(clean_invoice_lines(raw), years, quarters, months, role, identity)
     storage.write_snapshot(scoped, f"{base}/snapshot")
     sales = storage.read_snapshot(spark, f"{base}/snapshot")
     if sales.isEmpty():
         return combined_findings(sales, False, False)
-    findings, _ = write_report(spark, sales, base, run_decline, run_cross_sell, run_scope, thresholds)
+    findings, _ = write_report(spark, sales, base, run_decline, run_cross_sell, run_scope, thresholds, absent)
     run_manifest(findings, sales, role, identity, years, quarters, months).write.parquet(f"{base}/manifest")
     return findings

@@ -7,12 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.config import EXPORT_HEADERS, HEADER_TO_COLUMN, RAW_COLUMNS
+from fieldsales.config import EXPORT_HEADERS, RAW_COLUMNS, REPORT_HEADERS
 
 log = logging.getLogger(__name__)
 
-REQUIRED_HEADERS = ("StoreID", "Date", "Product")
-
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines stored as Parquet with every column as text."""
@@ -36,20 +34,6 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(cores, "invoice_no", "product", "store_id")
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines from CSV exports with the export's header row.
-
-    Every column is read as text; header names are trimmed and mapped to our
-    raw column names, and expected columns the files lack become null.
-    """
-    df = spark.read.csv(
-        path, header=True, inferSchema=False, escape='"', multiLine=True,
-        encoding="UTF-8",
-    )
-    renamed = df.toDF(*[HEADER_TO_COLUMN.get(c.strip().lstrip("\ufeff"), c.strip()) for c in df.columns])
-    return conform_raw(renamed)
-
-
 def missing_columns(df: DataFrame) -> list[str]:
     """Expected export headers whose raw column the DataFrame lacks (no job runs)."""
     have = set(df.columns)
@@ -59,13 +43,13 @@ def missing_columns(df: DataFrame) -> list[str]:
 def conform_raw(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project to the raw columns, adding absent ones as null text and warning about them.
 
-    Without a store, date or product no line can be used, so a table that lacks
-    one of those columns is refused.
+    A table that lacks one of ``REPORT_HEADERS`` is refused: it could only give an
+    empty report.
     """
     absent = missing_columns(df)
     if absent:
         log.warning("input lacks expected columns: %s", ", ".join(absent))
-    lacking = [h for h in REQUIRED_HEADERS if h in absent]
+    lacking = [h for h in REPORT_HEADERS if h in absent]
     if lacking:
         raise ValueError(f"input lacks required columns: {', '.join(lacking)}")
     have = set(df.columns)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldsales.operators import cleaning as C
+from fieldsales.operators import findings as FD
 from fieldsales.operators import periods as PR
 from fieldsales.plans import jobs, scopes
-from fieldsales.plans.report import sales_report
+from fieldsales.plans.report import export_findings, sales_report
 from fieldsales.schema import FINDINGS_SCHEMA
 from fieldsales.sources import storage
 from tests.compare import rows
@@ -52,6 +53,31 @@ def test_report_lists_missing_columns(spark, data_dir, tmp_path):
         sales_report(spark, raw.drop("product"), str(tmp_path / "refused"))
 
 
+def test_absent_columns_leave_the_grouping(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet")
+    full = export_findings(spark, raw, str(tmp_path / "full"))
+    assert rows(full.collect()) == rows(FD.combined_findings(C.clean_invoice_lines(raw)).collect())
+    absent = ["store_latitude", "store_longitude", "salesperson_code"]
+    narrow = export_findings(spark, raw.drop(*absent), str(tmp_path / "narrow"))
+    # The same lines with one value in those columns: they no longer tell groups apart.
+    same = raw.withColumns({"store_latitude": F.lit("1"), "store_longitude": F.lit("1"), "salesperson_code": F.lit("x")})
+    want = FD.combined_findings(C.clean_invoice_lines(same))
+    assert rows(narrow.drop(*absent).collect()) == rows(want.drop(*absent).collect())
+    assert narrow.where("analysis_type like 'Period%'").count() > 0
+    assert [tuple(r) for r in narrow.select(*absent).distinct().collect()] == [(None, None, "")]
+    with pytest.raises(ValueError, match="LineTotal"):
+        export_findings(spark, raw.drop("line_total"), str(tmp_path / "refused"))
+
+
+def test_no_request_without_findings_fails(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{tables}/invoice_lines.parquet").write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    asked = spark.read.parquet(f"{tables}/report_requests.parquet")
+    asked.withColumn("role", F.lit("Nobody")).write.parquet(str(tmp_path / "report_requests.parquet"))
+    got = jobs.request_reports(spark, str(tmp_path))
+    assert got.columns == ["request_id", *FINDINGS_SCHEMA.fieldNames()] and got.count() == 0
+
+
 def test_findings_keep_null_empty_and_marker_text_apart(spark, tmp_path):
     texts = [None, "", "\\N", "null", ' "quoted", with comma ', "two\nlines"]
     named = FINDINGS_SCHEMA.fieldNames()
