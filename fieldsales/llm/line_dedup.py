@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsales.llm.text_parts import comparison_key, gather_positions, key_hashes, rebuild_texts, text_or_empty, without_end_blanks
+from fieldsales.llm.text_parts import comparison_key, gather_positions, key_hashes, rebuild_texts, text_or_empty, without_end_blanks, without_parts
 from fieldsales.llm.workspace import Workspace
 
 HASHES = ["h1", "h2"]
@@ -80,7 +80,7 @@ def drop_repeated_lines(
     dropped = workspace.keep(gather_positions(dropped), "dropped_lines")
     lines = F.split("text", "\n")
     counts = {"n_lines": F.size(lines), "n_dropped": F.coalesce(F.size("gone"), F.lit(0))}
-    return rebuild_texts(docs, dropped, lines, "\n", counts)
+    return rebuild_texts(docs, dropped, without_parts(lines, F.col("gone"), "\n"), counts)
 
 
 def doc_ranges(docs: DataFrame, ranges: int) -> list:

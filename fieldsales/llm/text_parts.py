@@ -53,15 +53,15 @@ def gather_positions(dropped: DataFrame) -> DataFrame:
     return dropped.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("gone"))
 
 
-def rebuild_texts(docs: DataFrame, dropped: DataFrame, parts: Column, separator: str, counts: dict[str, Column]) -> DataFrame:
-    """``docs`` with the parts at the positions in ``dropped`` taken out of ``text``.
+def rebuild_texts(docs: DataFrame, dropped: DataFrame, shorter: Column, counts: dict[str, Column]) -> DataFrame:
+    """``docs`` with ``shorter`` in place of each text that has positions in ``dropped``.
 
-    ``parts`` cuts the column ``text``. ``counts`` adds bigint columns worked out
-    from ``text`` and ``gone``; they replace columns of the same names.
+    ``shorter`` is worked out from ``text`` and ``gone``, its positions. So are the
+    bigint columns that ``counts`` adds; they replace columns of the same names.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), text_or_empty().alias("text"))
     gone = dropped.select(F.col("doc_id").alias("gone_doc"), F.col("text_hash").alias("gone_hash"), "gone")
     joined = rows.join(gone, (F.col("doc") == F.col("gone_doc")) & (F.xxhash64("text") == F.col("gone_hash")), "left")
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(without_parts(parts, F.col("gone"), separator))
+    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(shorter)
     kept = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in counts]
     return joined.select(*kept, *[value.cast("bigint").alias(name) for name, value in counts.items()])

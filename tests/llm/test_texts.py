@@ -6,7 +6,7 @@ import hashlib
 import re
 
 from fieldsales.llm.line_dedup import drop_repeated_lines
-from fieldsales.llm.span_dedup import SENTENCE_CUT, drop_repeated_spans
+from fieldsales.llm.span_dedup import SENTENCE_CUT, drop_repeated_spans, row_values
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -31,20 +31,39 @@ def without_repeated_lines(docs) -> list:
 
 def without_repeated_spans(docs) -> list:
     def spans(text):
-        keys = [part.encode().strip().lower() for part in re.split(SENTENCE_CUT, text or "")]
-        full = [at for at, key in enumerate(keys) if key]
-        return [(a, b, (keys[a], keys[b])) for a, b in zip(full, full[1:]) if len((keys[a] + b" " + keys[b]).split(b" ")) >= 10]
-
+        data, places = text.encode(), set()
+        parts = [(m.start(), m.end()) for m in re.finditer(rb"(?s).+?(?:(?<=[.!?][ \t\n])|(?<=\n)|\Z)", data)]
+        full = [(a, b, data[a:b].strip().lower()) for a, b in parts if data[a:b].strip()]
+        for i in range(len(full)):
+            onward = (full[i:j] for j in range(i + 2, len(full) + 1))
+            back = (full[j : i + 1] for j in range(i - 1, -1, -1))
+            for runs in (onward, back):
+                run = next((run for run in runs if sum(len(key.split(b" ")) for *_, key in run) >= 10), None)
+                if run:
+                    places.add((run[0][0], run[-1][1], b"\n".join(key for *_, key in run)))
+        words = [(m.start(), m.group().lower()) for m in re.finditer(rb"[^ \t\n\x0b\f\r]+", data)] + [(len(data), b"")]
+        values = row_values([word for _, word in words[:-1]], 26).tolist() if len(words) > 50 else []
+        for i in range(len(values) - 24):
+            least = min(values[i : i + 25])
+            for at in (at for at in range(i, i + 25) if values[at] == least):
+                places.add((words[at][0], words[at + 26][0], b" ".join(word for _, word in words[at : at + 26])))
+        return places
+
+    found = [(doc, text or "", spans(text or "") if doc is not None else ()) for doc, text in docs]
     first: dict = {}
-    for doc, text in docs:
-        for at, _, key in spans(text):
-            if doc is not None:
-                first[key] = min((doc, at), first.get(key, (doc, at)))
+    for doc, _, places in found:
+        for at, _, key in places:
+            first[key] = min((doc, at), first.get(key, (doc, at)))
     kept = []
-    for doc, text in docs:
-        gone = {at for a, b, key in spans(text) if doc is not None and first[key] != (doc, a) for at in range(a, b + 1)}
-        parts = re.split(SENTENCE_CUT, text or "")
-        kept.append((doc, len(parts), len(gone), "".join(part for at, part in enumerate(parts) if at not in gone)))
+    for doc, text, places in found:
+        data = text.encode()
+        gone = bytearray(len(data))
+        for a, b, key in places:
+            if first[key] != (doc, a):
+                gone[a:b] = b"\1" * (b - a)
+        sizes = [len(part.encode()) for part in re.split(SENTENCE_CUT, text)]
+        lost = sum(any(gone[sum(sizes[:i]) : sum(sizes[: i + 1])]) for i in range(len(sizes))) if any(gone) else 0
+        kept.append((doc, len(sizes), lost, bytes(c for c, out in zip(data, gone) if not out).decode()))
     return kept
 
 
@@ -71,3 +90,14 @@ def test_passages_equal_a_plain_version(spark, data_dir, workspace, odd_docs, cl
         assert digests(found.select("doc_id", "n_sentences", "n_removed", "text").collect()) == want
         assert any(row[3] for row in want)
     assert drop_repeated_spans(no_docs, workspace).count() == 0
+
+
+def test_long_passages_go_whatever_their_sentences(spark, workspace):
+    # Made-up texts: one long sentence set into others, and a passage of very short sentences.
+    long = " ".join(f"word{i}" for i in range(70))
+    short = " ".join(f"Go{i}!!" for i in range(60))
+    rows = [(1, f"Some start {long} and an end."), (2, f"Other words before {long} then more"), (3, f"{short}\n"), (4, f"Mine.\n{short}\nOwn end.")]
+    found = {row.doc_id: row.text for row in drop_repeated_spans(spark.createDataFrame(rows, "doc_id int, text string"), workspace).collect()}
+    assert (found[1], found[3], found[4]) == (rows[0][1], rows[2][1], "Mine.\nOwn end.")
+    assert found[2].startswith("Other words before ") and found[2].endswith(" then more")
+    assert len(found[2].split()) <= 5 + 70 - 26
