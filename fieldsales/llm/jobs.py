@@ -20,7 +20,7 @@ from fieldsales.llm.line_dedup import drop_repeated_lines
 from fieldsales.llm.mixing import sample_to_targets, vocabulary_topic
 from fieldsales.llm.simhash import simhash_groups
 from fieldsales.llm.span_dedup import drop_repeated_spans
-from fieldsales.llm.suffix_tree import score_texts, train_suffix_tree
+from fieldsales.llm.suffix_tree import score_texts
 from fieldsales.llm.token_index import find_documents, ids_checksum, read_documents, write_token_shards
 from fieldsales.llm.top_k import exact_top_k
 from fieldsales.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
@@ -129,11 +129,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
     Both are learned from the documents outside the held-out fold.
     """
-    docs, workspace = documents(spark, folder), Workspace(spark, "suffix_tree")
+    docs = documents(spark, folder)
     held_out = fold(F.col("doc_id"), 7) == 2
-    tree = train_suffix_tree(docs.where(~held_out), workspace)
-    scored = score_texts(docs, tree, workspace)
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(tree.tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
-    )
+    scored = score_texts(docs, ~held_out, Workspace(spark, "suffix_tree"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
