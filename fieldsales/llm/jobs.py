@@ -94,7 +94,7 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> ToxicityModel:
     """Learned from the labelled documents outside the held-out fold."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(F.col("doc_id"), 4) != 2)
-    return train_toxicity_model(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    return train_toxicity_model(docs, labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,7 +97,7 @@ def train_language_model(labelled: DataFrame, settings: Settings | None = None)
             columns = [batch["lang"], *(pa.array([row[i] for row in counted], pa.binary()) for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "found", "shares"])
 
-    sample = labelled_sample(usable, "lang", settings.docs_per_language)
+    sample, _ = labelled_sample(usable, "lang", settings.docs_per_language)
     rows = sample.orderBy("doc_id").mapInArrow(count, "lang string, found binary, shares binary").collect()
     texts = [(row.lang, np.frombuffer(row.found, np.int32), np.frombuffer(row.shares, np.float32)) for row in rows]
     return fit([text for text in texts if len(text[1])], settings)

@@ -70,25 +70,32 @@ def _flattened(cells: DataFrame, name: str, power: float) -> DataFrame:
 
 
 def fit_cells(
-    cells: DataFrame, workspace: Workspace, names: Sequence[str], shares: Sequence[DataFrame], keep: float, passes: int
+    cells: DataFrame, workspace: Workspace, names: Sequence[str], shares: Sequence[DataFrame], keep: float, passes: int, tolerance: float = 0.001
 ) -> DataFrame:
     """Iterative proportional fitting of the cells' ``tokens`` to the margins' ``share``.
 
     Returns ``cells`` with ``weight``, at most ``tokens``. Values without a
-    target get nothing. Each pass is written, so its plan stays short.
+    target get nothing. Each pass is written, so its plan stays short; there are
+    ``passes`` of them, or fewer if one moves no weight by more than ``tolerance``
+    of its cell's tokens.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    sums = [share.agg(F.sum("share")).first()[0] or 1.0 for share in shares]
     fitted = cells.withColumn("weight", F.col("tokens") * F.lit(keep))
+    for name, share in zip(names, shares):
+        whole = share.agg(F.sum("share")).first()[0] or 1.0
+        goal = share.select(name, (F.col("share") * F.lit(keep * total / whole)).alias(f"_goal_{name}"))
+        fitted = fitted.join(goal, name, "left")
     for _ in range(passes):
-        for name, share, whole in zip(names, shares, sums):
-            factor = (
-                fitted.groupBy(name).agg(F.sum("weight").alias("_now")).join(share, name)
-                .select(name, F.coalesce(F.try_divide(F.col("share") * F.lit(keep * total / whole), "_now"), F.lit(0.0)).alias("_factor"))
-            )
-            fitted = fitted.join(factor, name).withColumn("weight", F.least("tokens", F.col("weight") * F.col("_factor"))).drop("_factor")
+        fitted = fitted.withColumn("_before", F.col("weight"))
+        for name in names:
+            now = fitted.groupBy(name).agg(F.sum("weight").alias("_now"))
+            factor = F.coalesce(F.try_divide(f"_goal_{name}", "_now"), F.lit(0.0))
+            fitted = fitted.join(now, name).withColumn("weight", F.least("tokens", F.col("weight") * factor)).drop("_now")
         fitted = workspace.keep(fitted, "fitted")
-    return fitted
+        moved = fitted.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.col("tokens"))).first()[0]
+        if not moved or moved < tolerance:
+            break
+    return fitted.select(*names, "tokens", "weight")
 
 
 def vocabulary_topic(text: Column, topics: int = 8, least_chars: int = 7) -> Column:

@@ -29,14 +29,20 @@ SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]?")
 
 @dataclass
 class Settings:
-    """``docs_per_label`` bounds the training sample, ``buckets`` the size of the model."""
+    """``docs_per_label`` and ``longest_text`` (in characters) bound the training sample, ``buckets`` the model.
+
+    Sentences that score far below ``harmless`` count for almost nothing, however
+    many of them a text has.
+    """
 
     docs_per_label: int = 1500
+    longest_text: int = 50_000
     buckets: int = 1 << 18
     steps: int = 120
     rate: float = 0.1
     decay: float = 0.2
     least_docs: int = 3
+    harmless: float = 0.03
     toxic_from: float = 0.3
 
 
@@ -73,40 +79,53 @@ class ToxicityModel:
         sums = np.bincount(once >> 32, words.values[once & 0xFFFFFFFF, 0], int(sentence.max(initial=0)) + 1)
         return logistic(self.bias + sums)
 
+    def noisy_or(self, scores: np.ndarray) -> float:
+        """The probability that at least one sentence is toxic. One without words adds nothing to it."""
+        harmless = self.settings.harmless
+        parts = suspicion(scores, harmless) - suspicion(logistic(np.array(self.bias)), harmless)
+        return float(-np.expm1(np.log1p(-np.maximum(parts, 0)).sum()))
+
 
 def logistic(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -40, 40)))
 
 
-def noisy_or(scores: np.ndarray) -> float:
-    """The probability that at least one sentence is toxic."""
-    return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
+def suspicion(scores: np.ndarray, harmless: float) -> np.ndarray:
+    """A sentence's part in its text's score: close to its own score, but about its square for harmless ones.
+
+    Otherwise the small scores of ordinary sentences would add up, and length
+    alone would make a text toxic.
+    """
+    return np.minimum(scores**2 / (scores + harmless), 1 - 1e-12)
 
 
-def train_toxicity_model(labelled: DataFrame, settings: Settings | None = None) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1) of a bounded sample of ``labelled``.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Settings | None = None) -> ToxicityModel:
+    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic``) and the texts that ``docs`` has for it.
 
-    Executors turn whole texts into the features of each sentence. Rows whose
-    text or label is null are left out. Without any rows, nothing is toxic.
+    Executors turn the texts into the features of each sentence. Labels other than
+    0 and 1 and documents without a text, or with a longer one than
+    ``longest_text``, are left out; of texts that share a doc_id, one is used.
+    Without any rows, nothing is toxic.
     """
     settings = settings or Settings()
-    usable = labelled.where("toxic is not null and text is not null").select("doc_id", "toxic", "text")
-    counts = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample, counts = labelled_sample(known, "toxic", settings.docs_per_label)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_sentence_features(text.as_py(), settings.buckets) for text in batch["text"]]
-            columns = [batch["toxic"], *(pa.array([row[i] for row in found], pa.binary()) for i in (0, 1))]
+            pairs = [_sentence_features(text.as_py(), settings.buckets) for text in batch["text"]]
+            columns = [batch["toxic"], *(pa.array([row[i] for row in pairs], pa.binary()) for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["toxic", "sentences", "features"])
 
-    rows = usable.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    sample = labelled_sample(rows, "toxic", settings.docs_per_label).orderBy("doc_id")
-    docs = sample.mapInArrow(extract, "toxic int, sentences binary, features binary").collect()
-    labels = np.array([doc.toxic for doc in docs], bool)
+    # The sample is bounded, so the texts of all other documents stay where they are.
+    short = docs.where(F.length("text") <= settings.longest_text).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = short.groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.min("text").alias("text")).orderBy("doc_id")
+    found = texts.mapInArrow(extract, "toxic int, sentences binary, features binary").collect()
+    toxic = np.array([doc.toxic for doc in found], bool)
     # Each label counts as often as in all labelled documents.
-    weights = np.array([counts[doc.toxic] for doc in docs]) / np.maximum(np.where(labels, labels.sum(), (~labels).sum()), 1)
-    bags = [(np.frombuffer(doc.sentences, np.int32), np.frombuffer(doc.features, np.int32)) for doc in docs]
-    return fit(bags, labels, weights / max(weights.sum(), 1e-9), settings)
+    weights = np.array([counts[doc.toxic] for doc in found]) / np.maximum(np.where(toxic, toxic.sum(), (~toxic).sum()), 1)
+    bags = [(np.frombuffer(doc.sentences, np.int32), np.frombuffer(doc.features, np.int32)) for doc in found]
+    return fit(bags, toxic, weights / max(weights.sum(), 1e-9), settings)
 
 
 def _sentence_features(text: str, buckets: int) -> tuple[bytes, bytes]:
@@ -143,15 +162,21 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights: n
         feature_of.append(features[used])
         sentences += count
     doc_of, sentence_of = np.concatenate(sentence_doc), np.concatenate(sentence_of)
-    names, feature_of = np.unique(np.concatenate(feature_of), return_inverse=True)
+    names = np.flatnonzero(in_docs >= settings.least_docs)
+    place = np.zeros(settings.buckets, np.int64)
+    place[names] = np.arange(len(names))
+    feature_of = place[np.concatenate(feature_of)]
     values = np.zeros(len(names) + 1)
     values[-1] = -4.0
     speed, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, settings.steps + 1):
         scores = logistic(values[-1] + np.bincount(sentence_of, values[feature_of], sentences))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(scores, 1 - 1e-12)), len(bags)))
+        parts = suspicion(scores, settings.harmless)
+        clean = np.exp(np.bincount(doc_of, np.log1p(-parts), len(bags)))
         push = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0) * weights
-        slope = push[doc_of] * scores
+        near = scores / (scores + settings.harmless)
+        growth = near * (2 - near) * scores * (1 - scores) / (1 - parts)
+        slope = push[doc_of] * growth
         down = np.append(np.bincount(feature_of, slope[sentence_of], len(names)), slope.sum())
         down[:-1] += settings.decay * weights.mean() * values[:-1]
         speed = 0.9 * speed + 0.1 * down
@@ -178,7 +203,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, places = [], []
             for text in batch["text"]:
                 each = model.sentence_scores(text.as_py() or "", words)
-                scores.append(noisy_or(each))
+                scores.append(model.noisy_or(each))
                 toxic = scores[-1] >= model.settings.toxic_from
                 places.append(_worst(text.as_py() or "", each, model.settings.toxic_from) if toxic else [])
             predicted = pa.array([int(value >= model.settings.toxic_from) for value in scores], pa.int32())
@@ -203,6 +228,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = model.words()
         for batch in texts:
-            yield pd.Series([noisy_or(model.sentence_scores(text or "", words)) for text in batch], dtype=float)
+            yield pd.Series([model.noisy_or(model.sentence_scores(text or "", words)) for text in batch], dtype=float)
 
     return docs.where(toxicity(F.col("text").cast("string")) < model.settings.toxic_from)

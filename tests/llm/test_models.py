@@ -35,15 +35,19 @@ def insults(spark):
 
 
 def test_toxic_sentences_are_found(insults, odd_docs, clashing_docs, no_docs):
-    model = train_toxicity_model(insults.where("doc_id % 3 > 0 or doc_id < 100"))
+    model = train_toxicity_model(insults, insults.select("doc_id", "toxic").where("doc_id % 3 > 0 or doc_id < 100"))
     scored = score_toxicity(insults, model).join(insults, "doc_id")
     assert scored.where("predicted <> toxic").count() == 0
     places = scored.where("toxic = 1").select(F.explode("sentences.sentence").alias("s"))
     assert places.where("s not like 'you are a %'").count() == 0
     assert drop_toxic(insults, model).count() == 300
+    # Length alone makes no text toxic: 10,000 harmless sentences, and as many blank lines.
+    calm = " ".join(row.text for row in insults.where("toxic = 0").collect())
+    long = insults.sparkSession.createDataFrame([(1, (calm + " ") * 12), (2, "\n" * 10_000)], "doc_id bigint, text string")
+    assert calm.count(".") * 12 > 10_000 and score_toxicity(long, model).where("score < 0.1").count() == 2
     assert score_toxicity(odd_docs, model).where("score between 0 and 1").count() == 11
     assert drop_toxic(clashing_docs, model).columns == clashing_docs.columns
-    unlearned = train_toxicity_model(no_docs.withColumn("toxic", F.lit(1)))
+    unlearned = train_toxicity_model(no_docs, no_docs.select("doc_id", F.lit(1).alias("toxic")))
     assert score_toxicity(odd_docs, unlearned).where("predicted = 1").count() == 0
 
 
