@@ -13,6 +13,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldsales.llm.batches import small_batches
+
 # How the ranks' vocabulary cuts a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -106,7 +108,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(load_encoding(ranks))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [codec.encode(text.as_py() or "").astype("<u4").tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
@@ -119,7 +121,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(load_encoding(ranks))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [codec.decode(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in batch["token_ids"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"]
