@@ -39,7 +39,9 @@ def _labels(periods: Sequence[tuple[str, str]]) -> list[tuple[Grain, list[str]]]
 def in_periods(periods: Sequence[tuple[str, str]]) -> Column:
     """True for a row in any of the (period_type, label) ``periods``."""
     tests = [grain_label(g).isin(labels) for g, labels in _labels(periods) if labels]
-    return reduce(or_, tests, F.lit(False))
+    # Every label begins with its year. By itself, this test keeps the folders of other years from being read.
+    years = sorted({int(label[:4]) for _, label in periods if label})
+    return F.col("year").isin(years) & reduce(or_, tests, F.lit(False))
 
 
 def period_rows(periods: Sequence[tuple[str, str]]) -> Column:

@@ -24,6 +24,7 @@ from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
 from fieldsales.operators.scoping import filter_values as _filter_values
 from fieldsales.operators.scoping import scoped_sales as _scoped_sales
+from fieldsales.plans import digest as DG
 from fieldsales.plans import report as R
 from fieldsales.plans import scopes as S
 from fieldsales.schema import UPLOAD_SCHEMA
@@ -433,6 +434,14 @@ def request_reports(spark: SparkSession, tables: str) -> DataFrame:
     return out.select(F.col("request_id").cast("bigint"), *FD.FINDINGS_COLUMNS)
 
 
+def request_digest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every table of every stored request, ranked; written so that each request's part can be read alone."""
+    base = storage.run_folder(spark, "request_digest")
+    digest = DG.request_digest(sales(spark, tables), report_requests(spark, tables), f"{base}/work")
+    digest.hint("rebalance", "request_id").write.partitionBy("request_id").parquet(f"{base}/digest")
+    return spark.read.schema(digest.schema).parquet(f"{base}/digest").select(*DG.DIGEST_COLUMNS)
+
+
 def request_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Headline figures of every valid stored report request's scope."""
     return S.request_kpis(sales(spark, tables), report_requests(spark, tables))

@@ -8,6 +8,7 @@ deletes another's output and executors on every node can reach it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
 import uuid
@@ -130,11 +131,13 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']}-{row['bytes']}-{row['h']}".replace("-", "_")
 
 
+@functools.cache
 def rules_fingerprint(spark: SparkSession, clean) -> str:
     """A key that changes whenever ``clean`` would plan other columns, filters or literals.
 
     It digests the plan that ``clean`` makes for an empty table, without the ids
-    that Spark gives its columns in each session.
+    that Spark gives its columns in each session. It is worked out once for each
+    session and ``clean``.
     """
     plan = clean(spark.createDataFrame([], RAW_SCHEMA))._jdf.queryExecution().analyzed().toJSON()
     stable = re.sub(r'"(id|jvmId|planId|plan-id)":("[^"]*"|\d+)', "", plan)

@@ -13,6 +13,7 @@ from fieldsales.operators import decline as D
 from fieldsales.operators import findings as FD
 from fieldsales.operators import kpis as K
 from fieldsales.operators.scoping import ScopeError, scoped_sales
+from fieldsales.plans import digest as DG
 from fieldsales.plans import jobs
 from fieldsales.plans import scopes as S
 from fieldsales.schema import FINDINGS_COLUMNS
@@ -137,3 +138,34 @@ def test_per_upload_equals_separate_runs(spark, data_dir):
         want += [(file_id, *r) for r in FD.combined_findings(alone).select(*FINDINGS_COLUMNS).collect()]
     ingested.unpersist()
     assert got == rows(want)
+
+
+def test_request_digest_equals_separate_runs(spark, sales, tmp_path):
+    """Invented requests: two that share a scope, one for a manager, one without peer tables, one for nobody, one invalid."""
+    manager = sales.where("regional_manager is not null").first()["regional_manager"]
+    made = [
+        (1, "Management", None, [2024], True, True, True), (2, "Management", None, [2024], False, True, False),
+        (3, "Regional Manager", manager, [], True, False, True), (4, "Salesperson", "Nobody At All", [], True, True, True),
+        (5, "Auditor", None, [], True, True, True),
+    ]
+    requests = spark.createDataFrame(
+        [(n, dt.datetime(2025, 1, 1), role, who, years, None, [], *switches) for n, role, who, years, *switches in made],
+        "request_id long, requested_at timestamp, role string, identity string, years array<int>, quarters array<string>, "
+        "months array<int>, run_decline boolean, run_cross_sell boolean, run_scope boolean",
+    )
+    found = {}
+    for row in DG.request_digest(sales, requests, str(tmp_path / "work")).collect():
+        found.setdefault((row.request_id, row.table_name), []).append(row)
+    for n, role, who, years, decline, cross_sell, peers in made[:3]:
+        scope = scoped_sales(sales, years=years, role=role, identity=who)
+        tables = {"Combined Findings": (FD.combined_findings(scope, decline, cross_sell), "impact", FD.FINDING_KEY)}
+        if peers:
+            alone = B.scope_tables(scope)
+            tables |= {name: (alone[key], score, ties) for key, (name, score, ties) in DG.PEER_TABLES.items()}
+        for name, (table, score, ties) in tables.items():
+            want = sorted(table.collect(), key=lambda r: (r[score] is None, -(r[score] or 0), [r[c] for c in ties]))
+            got = sorted(found.pop((n, name), []), key=lambda r: r.position)
+            assert [r.position for r in got] == list(range(1, len(want) + 1))
+            assert [r.score for r in got] == pytest.approx([r[score] for r in want])
+            assert [[r[c] for c in ties] for r in got] == [[r[c] for c in ties] for r in want]
+    assert not found
