@@ -256,6 +256,15 @@ SUMMARY_COLUMNS = (
 )
 
 
+# Export headers that a peer table can't do without.
+TABLE_NEEDS = {
+    "revenue_growth": ("Region",),
+    "high_potential_regions": ("Region",),
+    "visit_optimisation": ("Visit Frequency",),
+    "salesperson_productivity": ("Avg_Call_Duration",),
+}
+
+
 def scope_tables(
     sales: DataFrame,
     by: Sequence[str] = (),

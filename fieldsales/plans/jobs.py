@@ -27,6 +27,7 @@ from fieldsales.operators.scoping import scoped_sales as _scoped_sales
 from fieldsales.plans import digest as DG
 from fieldsales.plans import report as R
 from fieldsales.plans import scopes as S
+from fieldsales.plans import upload_peers as UP
 from fieldsales.schema import UPLOAD_SCHEMA
 from fieldsales.sources import storage
 from fieldsales.sources import uploads as U
@@ -479,6 +480,17 @@ def repeated_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return U.repeated_uploads(upload_files(spark, tables))
 
 
+def upload_peer_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Each upload's peer tables; also writes which tables and files were left out, and for which column."""
+    uploads, base = upload_files(spark, tables), storage.run_folder(spark, "upload_peer_tables")
+    ingested = storage.materialise(spark, U.upload_ingest(uploads), f"{base}/ingested")
+    missing = storage.materialise(spark, U.upload_missing_columns(uploads), f"{base}/missing_columns")
+    found = UP.upload_peer_tables(ingested, missing, base)
+    found.left_out.write.parquet(f"{base}/left_out")
+    found.set_aside.write.parquet(f"{base}/set_aside")
+    return found.rows.withColumn("file_id", F.col("file_id").cast("bigint"))
+
+
 def per_upload_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Each upload analysed on its own; files are decoded once and the cleaned rows materialised."""
     base = storage.run_folder(spark, "per_upload_findings")

@@ -145,8 +145,12 @@ def write_report(
     findings are the union of those files, exported as CSV and read back, and
     the non-empty tables are then copied to ``base/tables``. Returns the combined
     findings (from the CSV) and the list of written tables. ``absent`` names columns
-    that the export lacks; they take no part in any grouping.
+    that the export lacks; they take no part in any grouping. Without visit
+    frequencies or call durations, the peer table built on them is left out; without
+    a region, the peer analyses are refused.
     """
+    if run_scope and "region" in absent:
+        raise ValueError("the peer analyses need the column Region; run the report without them")
     sales = fill_absent(sales, absent)
     work = f"{base}/work"
     parts: list[tuple[str, DataFrame]] = []
@@ -166,6 +170,8 @@ def write_report(
         bench = storage.materialise(spark, B.peer_benchmarks(sales, thresholds=thresholds), f"{work}/benchmarks")
         scope = B.scope_tables(sales, thresholds=thresholds, bench=bench)
         for name, (key, df) in zip(REPORT_TABLES[3:], scope.items()):
+            if set(absent_columns(B.TABLE_NEEDS.get(key, ()))) & set(absent):
+                continue
             tables.append((name, storage.materialise(spark, df, f"{work}/{key}")))
     written = storage.write_tables(spark, tables, f"{base}/tables")
     positions = spark.createDataFrame(
