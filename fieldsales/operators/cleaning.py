@@ -158,7 +158,7 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _sql_present(c: str) -> str:
+def sql_present(c: str) -> str:
     tokens = ", ".join(f"'{t}'" for t in NULL_TOKENS)
     return f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN ({tokens}) THEN NULL ELSE {c} END"
 
@@ -167,8 +167,8 @@ def sql_strip(expr: str) -> str:
     return f"trim({expr}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 
 
-def _sql_number(c: str, cast: str) -> str:
-    t = sql_strip(_sql_present(c))
+def sql_number(c: str, cast: str) -> str:
+    t = sql_strip(sql_present(c))
     return f"CASE WHEN regexp_full_match({t}, '{P.DECIMAL_LITERAL[1:-1]}') THEN TRY_CAST({t} AS {cast}) END"
 
 
@@ -178,7 +178,7 @@ def _sql_part(parts: str, i: int) -> str:
 
 
 def _sql_minutes_or_null(c: str) -> str:
-    t = sql_strip(_sql_present(c))
+    t = sql_strip(sql_present(c))
     parts = f"string_split({t}, ':')"
     h, m, s = _sql_part(parts, 1), _sql_part(parts, 2), _sql_part(parts, 3)
     clock = (
@@ -194,12 +194,12 @@ def _sql_minutes(c: str) -> str:
 
 
 def _sql_visits(c: str) -> str:
-    run = f"regexp_extract(COALESCE({_sql_present(c)}, ''), '[0-9.]+', 0)"
+    run = f"regexp_extract(COALESCE({sql_present(c)}, ''), '[0-9.]+', 0)"
     return f"COALESCE(CASE WHEN regexp_full_match({run}, '{P.PLAIN_NUMBER[1:-1]}') THEN TRY_CAST({run} AS DOUBLE) END, 0.0)"
 
 
-def _sql_date(c: str) -> str:
-    t = sql_strip(_sql_present(c))
+def sql_date(c: str) -> str:
+    t = sql_strip(sql_present(c))
     dm = P.DAY_FIRST_DATE[1:-1]
     day_first = (
         f"TRY_CAST(regexp_extract({t}, '{dm}', 3) || '-' || lpad(regexp_extract({t}, '{dm}', 2), 2, '0')"
@@ -212,17 +212,17 @@ def _sql_date(c: str) -> str:
 
 
 def _clean_sales_sql() -> str:
-    cols = {name: _sql_present(raw) for name, raw in TEXT_COLUMNS.items()}
+    cols = {name: sql_present(raw) for name, raw in TEXT_COLUMNS.items()}
     cols.update({
-        "sale_date": _sql_date("invoice_date"),
+        "sale_date": sql_date("invoice_date"),
         "call_minutes": _sql_minutes("avg_call_duration"),
-        "store_latitude": _sql_number("store_latitude", "DOUBLE"),
-        "store_longitude": _sql_number("store_longitude", "DOUBLE"),
+        "store_latitude": sql_number("store_latitude", "DOUBLE"),
+        "store_longitude": sql_number("store_longitude", "DOUBLE"),
         "visit_frequency": _sql_visits("visit_frequency"),
-        "qty": f"COALESCE({_sql_number('qty', 'DOUBLE')}, 0.0)",
-        "rate": f"COALESCE({_sql_number('rate', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
-        "line_total": f"COALESCE({_sql_number('line_total', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
-        "invoice_total": f"COALESCE({_sql_number('invoice_total', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
+        "qty": f"COALESCE({sql_number('qty', 'DOUBLE')}, 0.0)",
+        "rate": f"COALESCE({sql_number('rate', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
+        "line_total": f"COALESCE({sql_number('line_total', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
+        "invoice_total": f"COALESCE({sql_number('invoice_total', 'DECIMAL(18,2)')}, 0)::DECIMAL(18,2)",
     })
     typed = ",\n       ".join(f"{expr} AS {name}" for name, expr in cols.items())
     out = ", ".join(
@@ -253,13 +253,13 @@ _RAW_LIST = ", ".join(RAW_COLUMNS)
 
 # Each distinct raw date text and the date it denotes.
 PARSE_SALE_DATES_SQL = (
-    f"SELECT invoice_date, {_sql_date('invoice_date')} AS sale_date "
+    f"SELECT invoice_date, {sql_date('invoice_date')} AS sale_date "
     "FROM (SELECT DISTINCT invoice_date FROM invoice_lines)"
 )
 
 # Each measure column's distinct raw text and its number, 0 when unparseable.
 COERCE_MEASURES_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, raw, COALESCE({_sql_number('raw', 'DOUBLE')}, 0.0) AS value "
+    f"SELECT '{c}' AS column_name, raw, COALESCE({sql_number('raw', 'DOUBLE')}, 0.0) AS value "
     f"FROM (SELECT DISTINCT {c} AS raw FROM invoice_lines)"
     for c in MEASURE_COLUMNS
 )
@@ -278,30 +278,30 @@ PARSE_CALL_DURATION_SQL = (
 
 
 def _sql_missing(c: str) -> str:
-    return f"({_sql_present(c)}) IS NULL"
+    return f"({sql_present(c)}) IS NULL"
 
 
 # Raw lines that cleaning drops, with the first reason that applies.
 CLEANING_REJECTS_SQL = f"""SELECT {_RAW_LIST}, CASE
-    WHEN ({_sql_date('invoice_date')}) IS NULL THEN 'bad_date'
+    WHEN ({sql_date('invoice_date')}) IS NULL THEN 'bad_date'
     WHEN {_sql_missing('store_id')} THEN 'missing_store'
     WHEN {_sql_missing('product')} THEN 'missing_product' END AS reject_reason
 FROM invoice_lines
-WHERE ({_sql_date('invoice_date')}) IS NULL OR {_sql_missing('store_id')} OR {_sql_missing('product')}"""
+WHERE ({sql_date('invoice_date')}) IS NULL OR {_sql_missing('store_id')} OR {_sql_missing('product')}"""
 
 _SQL_PARSED = {
-    "invoice_date": lambda c: f"({_sql_date(c)}) IS NOT NULL",
+    "invoice_date": lambda c: f"({sql_date(c)}) IS NOT NULL",
     "avg_call_duration": lambda c: f"({_sql_minutes_or_null(c)}) IS NOT NULL",
     "visit_frequency": lambda c: (
-        f"regexp_full_match(regexp_extract(COALESCE({_sql_present(c)}, ''), '[0-9.]+', 0), "
+        f"regexp_full_match(regexp_extract(COALESCE({sql_present(c)}, ''), '[0-9.]+', 0), "
         f"'{P.PLAIN_NUMBER[1:-1]}')"
     ),
-    "qty": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
-    "rate": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
-    "line_total": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
-    "invoice_total": lambda c: f"({_sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
-    "store_latitude": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
-    "store_longitude": lambda c: f"({_sql_number(c, 'DOUBLE')}) IS NOT NULL",
+    "qty": lambda c: f"({sql_number(c, 'DOUBLE')}) IS NOT NULL",
+    "rate": lambda c: f"({sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "line_total": lambda c: f"({sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "invoice_total": lambda c: f"({sql_number(c, 'DECIMAL(18,2)')}) IS NOT NULL",
+    "store_latitude": lambda c: f"({sql_number(c, 'DOUBLE')}) IS NOT NULL",
+    "store_longitude": lambda c: f"({sql_number(c, 'DOUBLE')}) IS NOT NULL",
 }
 
 # Per parsed raw column: rows, missing, unparseable and parsed counts.

@@ -22,6 +22,7 @@ from fieldsales.operators import findings as FD
 from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
+from fieldsales.operators import reconcile as RC
 from fieldsales.operators.scoping import filter_values as _filter_values
 from fieldsales.operators.scoping import scoped_sales as _scoped_sales
 from fieldsales.plans import digest as DG
@@ -94,6 +95,11 @@ def duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     return C.duplicate_lines(raw_lines(spark, tables))
 
 
+def invoice_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoices whose analysed revenue differs from their stated total, and what explains it."""
+    return RC.invoice_reconciliation(raw_lines(spark, tables))
+
+
 def parse_sale_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Each distinct raw invoice date text and the calendar date it denotes, or null."""
     return C.parse_sale_dates(raw_lines(spark, tables))

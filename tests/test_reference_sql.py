@@ -13,6 +13,7 @@ from fieldsales.operators import findings as FD
 from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
+from fieldsales.operators import reconcile as RC
 from fieldsales.operators import scoping as SC
 from fieldsales.plans import jobs
 from tests.compare import assert_same, duck
@@ -25,6 +26,7 @@ CASES = {
     "parse_call_duration": (jobs.parse_call_duration, C.PARSE_CALL_DURATION_SQL),
     "cleaning_rejects": (jobs.cleaning_rejects, C.CLEANING_REJECTS_SQL),
     "cleaning_audit": (jobs.cleaning_audit, C.CLEANING_AUDIT_SQL),
+    "invoice_reconciliation": (jobs.invoice_reconciliation, RC.INVOICE_RECONCILIATION_SQL),
     "duplicate_lines": (jobs.duplicate_lines, C.DUPLICATE_LINES_SQL),
     "yearly_decline": (jobs.yearly_decline, D.YEARLY_DECLINE_SQL),
     "period_decline": (jobs.period_decline, D.PERIOD_DECLINE_SQL),
