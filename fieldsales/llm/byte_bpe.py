@@ -99,21 +99,27 @@ class TreeCodec:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: bytes, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``token_ids`` (ids as little-endian unsigned 32-bit integers) of every text.
 
     ``ranks`` is the content of a rank file. Null texts count as empty and have
     no ids. Repeated rows and null doc_ids are kept; other columns are left out.
+    With ``decode``, the ids are decoded again in the same pass, into ``decoded`` as
+    :func:`decode_documents` does, which saves a second Python worker for each task.
     """
+    names = ["doc_id", "token_ids", *(["decoded"] if decode else [])]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(load_encoding(ranks))
         for batch in small_batches(batches):
-            ids = [codec.encode(text.as_py() or "").astype("<u4").tobytes() for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            ids = [codec.encode(text.as_py() or "").astype("<u4") for text in batch["text"]]
+            columns = [batch["doc_id"], pa.array([each.tobytes() for each in ids], pa.binary())]
+            if decode:
+                columns.append(pa.array([codec.decode(each) for each in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return rows.mapInArrow(encode, "doc_id bigint, token_ids binary")
+    return rows.mapInArrow(encode, "doc_id bigint, token_ids binary" + ", decoded binary" * decode)
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsales.llm.byte_bpe import decode_documents, encode_documents
+from fieldsales.llm.byte_bpe import encode_documents
 from fieldsales.llm.embedding_dedup import link_near_vectors
 from fieldsales.llm.language_id import identify_languages, train_language_model
 from fieldsales.llm.line_dedup import drop_repeated_lines
@@ -70,8 +70,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_digests(docs: DataFrame) -> DataFrame:
     """Each text's number of ids, digest of ids and digest of the decoded bytes."""
-    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(docs, ranks), ranks)
+    decoded = encode_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken"), decode=True)
     return decoded.select(
         "doc_id", (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
