@@ -6,6 +6,8 @@ the same product, which splits its revenue over three groups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +35,13 @@ def respellings(sales: DataFrame, column: str) -> DataFrame:
     return texts.join(best, "_variants").where(F.col(column) != F.col("_text")).select(column, "_text")
 
 
-def harmonised_sales(sales: DataFrame) -> DataFrame:
-    """Every cleaned line, its names written in their variants' commonest spelling."""
+def harmonised_sales(sales: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+    """Every cleaned line, its names written in their variants' commonest spelling.
+
+    Each column takes a join of all lines, so an analysis names only the ``columns`` that it reads.
+    """
     out = sales
-    for column in NAME_COLUMNS:
+    for column in columns:
         found = attach(out, respellings(sales, column), [column], "left", salt_on=["invoice_no", "sale_date", "line_total"])
         out = found.withColumn(column, F.coalesce("_text", column)).drop("_text")
     return out.select(*CLEAN_COLUMNS)

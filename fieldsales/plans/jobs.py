@@ -2,8 +2,8 @@
 
 Each job takes a SparkSession and ``tables``: a folder holding
 ``invoice_lines.parquet`` (raw exported lines, all text), and where needed
-``upload_files.parquet`` and ``report_requests.parquet``. It returns the result
-as a DataFrame. Jobs that also write output (CSV exports, snapshots, report
+``upload_files.parquet``, ``report_requests.parquet`` and
+``report_deliveries.parquet``. It returns the result as a DataFrame. Jobs that also write output (CSV exports, snapshots, report
 tables) write to a fresh folder per run under the cluster's shared folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldsales.operators import assignments as A
 from fieldsales.operators import benchmarks as B
+from fieldsales.operators import bridge as BR
 from fieldsales.operators import cleaning as C
 from fieldsales.operators import cross_sell as X
 from fieldsales.operators import decline as D
@@ -22,9 +23,12 @@ from fieldsales.operators import findings as FD
 from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
+from fieldsales.operators import recommend as RD
 from fieldsales.operators import reconcile as RC
+from fieldsales.operators import restatements as RS
 from fieldsales.operators.scoping import filter_values as _filter_values
 from fieldsales.operators.scoping import scoped_sales as _scoped_sales
+from fieldsales.plans import deliveries as DL
 from fieldsales.plans import digest as DG
 from fieldsales.plans import report as R
 from fieldsales.plans import scopes as S
@@ -228,6 +232,11 @@ def store_assignments(spark: SparkSession, tables: str) -> DataFrame:
     return A.store_assignments(sales(spark, tables))
 
 
+def revenue_bridge(spark: SparkSession, tables: str) -> DataFrame:
+    """Why each product's revenue changed since the period before: stores, range, volume or price."""
+    return BR.revenue_bridge(H.harmonised_sales(sales(spark, tables), ["store_id", "product"]))
+
+
 # --------------------------------------------------------------- cross-sell
 
 def store_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -260,6 +269,11 @@ def cross_sell_findings(spark: SparkSession, tables: str) -> DataFrame:
     return _written_findings(spark, X.cross_sell_findings(sales(spark, tables)), "cross_sell_findings")
 
 
+def recommended_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Each busy store's ten likeliest new products, by what stores with a similar range buy."""
+    return RD.recommended_products(H.harmonised_sales(sales(spark, tables), ["store_id", "product"]))
+
+
 def manager_cross_sell_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-sell findings inside every regional manager's own scope, in one job."""
     return S.manager_cross_sell_findings(sales(spark, tables))
@@ -449,6 +463,16 @@ def request_digest(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(digest.schema).parquet(f"{base}/digest").select(*DG.DIGEST_COLUMNS)
 
 
+def deliver_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliver every requested report to the folders and in the formats asked for, and list what arrived."""
+    base, requests = storage.run_folder(spark, "deliver_reports"), report_requests(spark, tables)
+    deliveries = spark.read.parquet(f"{tables}/report_deliveries.parquet")
+    # Reports that nobody receives are not worked out.
+    received = requests.join(DL.with_status(deliveries, requests).where(F.col("status") == DL.DELIVERED), "request_id", "left_semi")
+    findings, _ = S.request_reports(sales(spark, tables), received, work=f"{base}/work")
+    return DL.deliver_reports(storage.materialise(spark, findings, f"{base}/findings"), requests, deliveries, f"{base}/reports")
+
+
 def request_kpis(spark: SparkSession, tables: str) -> DataFrame:
     """Headline figures of every valid stored report request's scope."""
     return S.request_kpis(sales(spark, tables), report_requests(spark, tables))
@@ -486,6 +510,12 @@ def repeated_uploads(spark: SparkSession, tables: str) -> DataFrame:
     return U.repeated_uploads(upload_files(spark, tables))
 
 
+def upload_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """How each sales month's revenue was restated as late uploads came in."""
+    uploads = upload_files(spark, tables)
+    return RS.upload_restatements(U.upload_ingest(uploads), uploads, U.repeated_uploads(uploads))
+
+
 def upload_peer_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Each upload's peer tables; also writes which tables and files were left out, and for which column."""
     uploads, base = upload_files(spark, tables), storage.run_folder(spark, "upload_peer_tables")

@@ -13,6 +13,7 @@ from fieldsales.operators import findings as FD
 from fieldsales.operators import harmonise as H
 from fieldsales.operators import kpis as K
 from fieldsales.operators import periods as PR
+from fieldsales.operators import recommend as RD
 from fieldsales.operators import reconcile as RC
 from fieldsales.operators import scoping as SC
 from fieldsales.plans import jobs
@@ -71,6 +72,7 @@ CASES = {
     "top_impact_products": (jobs.top_impact_products, FD.TOP_IMPACT_PRODUCTS_SQL),
     "findings_page": (jobs.findings_page, FD.FINDINGS_PAGE_SQL),
     "store_findings_rollup": (jobs.store_findings_rollup, FD.STORE_FINDINGS_ROLLUP_SQL),
+    "recommended_products": (jobs.recommended_products, RD.RECOMMENDED_PRODUCTS_SQL),
     "store_assignments": (jobs.store_assignments, A.STORE_ASSIGNMENTS_SQL),
 }
 
