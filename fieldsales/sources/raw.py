@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from fieldsales.config import EXPORT_HEADERS, RAW_COLUMNS, REPORT_HEADERS
 log = logging.getLogger(__name__)
 
 
-def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines stored as Parquet with every column as text."""
-    return spread(conform_raw(spark.read.parquet(path)))
+def read_invoice_lines(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Raw invoice lines stored as Parquet with every column as text; only those in ``files`` if given."""
+    raw = spark.read.parquet(path)
+    # Spark leaves out the other files before it plans the scan.
+    return spread(conform_raw(raw if files is None else raw.where(F.col("_metadata.file_path").isin(*files))))
 
 
 def spread(raw: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsales.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FINDINGS_SCHEMA, RAW_SCHEMA
@@ -47,12 +47,15 @@ def write_snapshot(sales: DataFrame, path: str) -> None:
     sales.select(*CLEAN_COLUMNS).write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
-def read_snapshot(spark: SparkSession, path: str, years: Sequence[int] = ()) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str | Sequence[str], years: Sequence[int] = ()) -> DataFrame:
     """Read a sales snapshot back with the cleaned columns and types.
 
-    ``years`` filters on the partition column, so only those folders are read.
+    A snapshot may consist of several folders, named ``part=...``, in one place. ``years`` filters on the partition column, so only those folders are read.
     """
-    df = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    if isinstance(path, str):
+        df = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    else:
+        df = spark.read.schema(CLEAN_SCHEMA).option("basePath", path[0].rsplit("/", 1)[0]).parquet(*path)
     if years:
         df = df.where(F.col("year").isin(*[int(y) for y in years]))
     return df.select(*CLEAN_COLUMNS)
@@ -112,21 +115,27 @@ def write_tables(
     return spark.createDataFrame(written, "position int, table_name string, rows bigint")
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A key that changes whenever any file under ``path`` is added, removed or rewritten.
+FILE_VERSION = ("file_path", "file_size", "file_modification_time")
+# A snapshot is merged into one folder once it has so many.
+MOST_FOLDERS = 32
 
-    Only file metadata (path, size, modification time) is read, and it is
-    combined by a distributed aggregate, so the listing never gathers on the
-    driver.
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path, size and modification time of every file under ``path``; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(*[F.col(f"_metadata.{c}").alias(c) for c in FILE_VERSION])
+
+
+def input_fingerprint(files: DataFrame) -> str:
+    """A key that changes whenever any of the :func:`input_files` is added, removed or rewritten.
+
+    They are combined by a distributed aggregate, so the listing never gathers on
+    the driver.
     """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        .select("path", "modificationTime", "length")
-    )
     row = files.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
-        F.sum("length").alias("bytes"),
+        F.sum(F.xxhash64(*FILE_VERSION).cast("decimal(38,0)")).alias("h"),
+        F.sum("file_size").alias("bytes"),
     ).first()
     return f"{row['n']}-{row['bytes']}-{row['h']}".replace("-", "_")
 
@@ -144,6 +153,14 @@ def rules_fingerprint(spark: SparkSession, clean) -> str:
     return hashlib.sha256(stable.encode()).hexdigest()[:16]
 
 
+def _last_built(spark: SparkSession, path: str) -> Row | None:
+    """The newest snapshot recorded at ``path``: its folders, and where its input files are listed."""
+    try:
+        return spark.read.parquet(path).orderBy(F.desc("built_at")).first()
+    except AnalysisException:
+        return None
+
+
 def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str | None = None) -> DataFrame:
     """The cleaned sales of the raw export at ``raw_path``, materialised once per input version.
 
@@ -152,23 +169,46 @@ def cleaned_sales_snapshot(spark: SparkSession, raw_path: str, clean, base: str
     their plan. The cleaned rows are therefore written once as a
     year-partitioned Parquet snapshot under ``base`` (default: the shared
     folder), keyed by :func:`input_fingerprint` and :func:`rules_fingerprint`, and
-    later runs with the same input and rules read the snapshot. A snapshot is used only after its write has
-    committed and been recorded in the ``ready`` list; concurrent builders each
-    write their own folder, so none ever sees another's partial output.
-    ``clean`` maps the raw DataFrame to cleaned sales.
+    later runs with the same input and rules read it.
+
+    Where files were only added since the last snapshot with these rules, they
+    alone are cleaned, into a further folder. Once a file was rewritten or removed,
+    all are cleaned again. ``clean`` maps raw lines to cleaned sales, each line by itself.
+
+    A snapshot is used only after its write has committed and been recorded;
+    concurrent builders each write their own folder, so none ever sees another's
+    partial output. One whose input changed meanwhile isn't recorded.
     """
-    key = f"{input_fingerprint(spark, raw_path)}_{rules_fingerprint(spark, clean)}"
-    root = f"{base or shared_folder(spark)}/fieldsales/clean_sales/{key}"
-    try:
-        ready = spark.read.parquet(f"{root}/ready").select("path").first()
-    except AnalysisException:
-        ready = None
-    if ready is not None:
-        return read_snapshot(spark, ready["path"])
-    path = f"{root}/{uuid.uuid4().hex}"
-    write_snapshot(clean(read_invoice_lines(spark, raw_path)), path)
-    spark.createDataFrame([(path,)], "path string").write.mode("append").parquet(f"{root}/ready")
-    return read_snapshot(spark, path)
+    rules, listing = rules_fingerprint(spark, clean), input_files(spark, raw_path)
+    version = input_fingerprint(listing)
+    root = f"{base or shared_folder(spark)}/fieldsales/clean_sales"
+    ready, history = f"{root}/{version}_{rules}/ready", f"{root}/{hashlib.sha256(raw_path.encode()).hexdigest()[:16]}_{rules}/history"
+    built = _last_built(spark, ready)
+    if built is not None:
+        return read_snapshot(spark, built["folders"])
+
+    build = uuid.uuid4().hex
+    listed, target = f"{root}/files/{build}", f"{root}/sales/part={build}"
+    files = materialise(spark, listing, listed)
+    folders, added = [], None
+    earlier = _last_built(spark, history)
+    if earlier is not None:
+        known = spark.read.schema(files.schema).parquet(earlier["files"])
+        if known.join(files, list(FILE_VERSION), "left_anti").isEmpty():
+            added = [row["file_path"] for row in files.join(known, list(FILE_VERSION), "left_anti").toLocalIterator()]
+            folders = list(earlier["folders"])
+    sales = clean(read_invoice_lines(spark, raw_path, added)).select(*CLEAN_COLUMNS)
+    if len(folders) >= MOST_FOLDERS:
+        sales, folders = sales.unionByName(read_snapshot(spark, folders)), []
+    write_snapshot(sales, target)
+    folders.append(target)
+    if input_fingerprint(input_files(spark, raw_path)) == version:
+        record = spark.range(1).select(
+            F.array(*map(F.lit, folders)).alias("folders"), F.lit(listed).alias("files"), F.current_timestamp().alias("built_at")
+        )
+        for place in (ready, history):
+            record.write.mode("append").parquet(place)
+    return read_snapshot(spark, folders)
 
 
 def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -44,6 +44,28 @@ def test_snapshot_key_follows_the_cleaning_rules(spark):
     assert len({key, stricter, looser}) == 3
 
 
+def test_only_added_files_are_cleaned(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "MOST_FOLDERS", 2)
+    raw, base = str(tmp_path / "raw lines"), str(tmp_path / "base")
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet").limit(400).cache()
+    parts = [lines.where(F.pmod(F.hash("invoice_no", "product"), F.lit(4)) == n).coalesce(1) for n in range(4)]
+    reads = []
+    read = storage.read_invoice_lines
+    monkeypatch.setattr(storage, "read_invoice_lines", lambda spark, path, files=None: reads.append(files) or read(spark, path, files))
+
+    def snapshot():
+        return rows(storage.cleaned_sales_snapshot(spark, raw, C.clean_invoice_lines, base).collect())
+
+    for part in parts:
+        part.write.mode("append").parquet(raw)
+        want = rows(C.clean_invoice_lines(spark.read.parquet(raw)).collect())
+        assert snapshot() == want == snapshot()
+    assert [files and len(files) for files in reads] == [None, 1, 1, 1]
+    parts[0].write.mode("overwrite").parquet(raw)
+    assert snapshot() == rows(C.clean_invoice_lines(spark.read.parquet(raw)).collect())
+    assert reads[4:] == [None]
+
+
 def test_report_lists_missing_columns(spark, data_dir, tmp_path):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet")
     sales_report(spark, raw.drop("visit_frequency"), str(tmp_path / "report"), run_cross_sell=False, run_scope=False)
