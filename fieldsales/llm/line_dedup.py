@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,38 +16,38 @@ HASHES = ["h1", "h2"]
 class LineIndex:
     """The keys of all lines seen so far, as levels of sorted runs.
 
-    Each batch adds one run to the first level. A level that has ``fan_in`` runs
-    is merged into one run of the next, so a key is rewritten only as often as
-    there are levels, and a search reads few runs however many batches came.
+    Each batch adds one run to the first level. Before the next batch is compared,
+    a level that has ``fan_in`` runs is merged into one run of the next level. A key
+    is thus rewritten only as often as there are levels, a search reads few runs
+    however many batches came, and nothing is merged that no batch will search.
     """
 
-    def __init__(self, workspace: Workspace, fan_in: int = 4):
+    def __init__(self, workspace: Workspace, fan_in: int = 2):
         self.workspace = workspace
         self.fan_in = fan_in
-        self.levels: list[list[DataFrame]] = []
+        self.levels: list[list[DataFrame]] = [[]]
 
     def unseen(self, keys: DataFrame) -> DataFrame:
         """The rows of ``keys`` whose hashes are in no run."""
+        self._compact()
         for run in (run for level in self.levels for run in level):
-            keys = keys.join(run.select(*HASHES), HASHES, "left_anti")
+            keys = keys.join(run, HASHES, "left_anti")
         return keys
 
     def add(self, keys: DataFrame) -> DataFrame:
-        """Store keys that are in no run yet as a run, and return that run."""
+        """Store keys that are in no run yet as a run, and return them."""
         run = self._write(keys)
-        level, runs = 0, [run]
-        while True:
-            if level == len(self.levels):
+        self.levels[0].append(run.select(*HASHES))
+        return run
+
+    def _compact(self) -> None:
+        for level, runs in enumerate(self.levels):
+            if len(runs) < self.fan_in:
+                return
+            if level + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[level] += runs
-            if len(self.levels[level]) < self.fan_in:
-                return run
-            merged = self.levels[level][0].select(*HASHES)
-            for other in self.levels[level][1:]:
-                merged = merged.union(other.select(*HASHES))
-            runs = [self._write(merged)]
+            self.levels[level + 1].append(self._write(reduce(DataFrame.union, runs)))
             self.levels[level] = []
-            level += 1
 
     def _write(self, keys: DataFrame) -> DataFrame:
         return self.workspace.keep(keys.repartition(*HASHES).sortWithinPartitions(*HASHES), "line_run")

@@ -25,7 +25,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 
     Vectors that are null or empty or hold null or non-finite components, and
     rows whose vec_id is null, take no part. A query meets only vectors of its
-    own length. Rows with a query's own vec_id are never its results.
+    own length. Rows with a query's own vec_id are never its results. A repeated row
+    is searched for once, and found as often as it occurs.
 
     Queries and candidates are dealt into blocks of bounded size. Every pair of
     blocks gives its own best rows, and the best of those are the result.
@@ -44,8 +45,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
         found = []
         if asking.num_rows and others.num_rows:
             others = others.sort_by("vec_id")
+            ids, asked = asking["vec_id"].to_numpy(), matrix(asking["vector"])
+            # All copies of a row are in this block.
+            once = list({(name, row.tobytes()): at for at, (name, row) in enumerate(zip(ids.tolist(), asked))}.values())
             found = best_in_block(
-                asking["vec_id"].to_numpy(), matrix(asking["vector"]), others["vec_id"].to_numpy(), matrix(others["vector"]), k
+                ids[once], asked[once], others["vec_id"].to_numpy(), matrix(others["vector"]), k
             )
         columns = [np.concatenate(part) if found else np.zeros(0, np.int64) for part in (zip(*found) if found else ((),) * 3)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))

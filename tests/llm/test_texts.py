@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from fieldsales.llm.line_dedup import drop_repeated_lines
+from fieldsales.llm.line_dedup import LineIndex, drop_repeated_lines
 from fieldsales.llm.span_dedup import SENTENCE_CUT, drop_repeated_spans, row_values
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -101,3 +101,14 @@ def test_long_passages_go_whatever_their_sentences(spark, workspace):
     assert (found[1], found[3], found[4]) == (rows[0][1], rows[2][1], "Mine.\nOwn end.")
     assert found[2].startswith("Other words before ") and found[2].endswith(" then more")
     assert len(found[2].split()) <= 5 + 70 - 26
+
+
+def test_later_batches_search_merged_runs(spark, workspace):
+    index = LineIndex(workspace)
+    runs = []
+    for batch in range(6):
+        keys = spark.range(batch * 10, batch * 10 + 20).selectExpr("id as h1", "-id as h2", "id as doc_id")
+        new = index.unseen(keys)
+        runs.append([len(level) for level in index.levels])
+        assert sorted(row.h1 for row in index.add(new).collect()) == list(range(batch * 10 + (10 if batch else 0), batch * 10 + 20))
+    assert runs == [[0], [1], [0, 1], [1, 1], [0, 0, 1], [1, 0, 1]]

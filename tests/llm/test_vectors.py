@@ -70,3 +70,17 @@ def test_search_over_blocks(spark, clustered, monkeypatch):
     rows = np.floor(clustered.astype(float) * 64)
     want = [(at, *hit) for at in range(0, len(rows), 20) for hit in plain_top(rows, at, 5)]
     assert [(row.query_id, row.vec_id, row.score) for row in found] == want
+
+
+def test_repeated_rows_are_searched_for_once(spark, clustered):
+    rows = [(i, [float(x) for x in v], "", "") for i, v in enumerate(clustered[:60])]
+    once, twice = (
+        [tuple(row) for row in exact_top_k(spark.createDataFrame(given, SCHEMA), F.col("vec_id") % 20 == 0, k=8).orderBy("query_id", "rank").collect()]
+        for given in (rows, [*rows, rows[0], rows[20]])
+    )
+    assert len({row[0] for row in twice}) == 3 and len(twice) == 24
+    # Only the other queries can find the repeated rows, and then find both copies.
+    for query, copied in ((0, 20), (20, 0)):
+        plain = [row[2:] for row in once if row[0] == query]
+        want = [hit for hit in plain for _ in range(1 + (hit[0] == copied))][:8]
+        assert [row[2:] for row in twice if row[0] == query] == want
