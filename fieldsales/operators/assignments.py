@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsales.functions.scoped import attach
 from fieldsales.operators.cleaning import CLEAN_INVOICE_LINES_SQL
 from fieldsales.schema import TOTAL_MONEY
 
@@ -32,8 +31,9 @@ def store_assignments(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_distinct("invoice_no").alias("invoices"),
         F.sum("line_total").cast(TOTAL_MONEY).alias("revenue"),
     )
-    people = per_person.groupBy(*by, "store_id").agg(F.count(F.lit(1)).alias("salespeople"))
-    return attach(per_person, people, [*by, "store_id"], salt_on=["salesperson_code"]).select(
+    # A store has few salespeople, so its rows of this table fit into one task.
+    people = F.count(F.lit(1)).over(Window.partitionBy(*by, "store_id"))
+    return per_person.withColumn("salespeople", people).select(
         *by, "store_id", "salesperson_code", "salesperson_name", "first_date", "last_date",
         "lines", "invoices", "revenue", "salespeople",
     )

@@ -42,7 +42,7 @@ def harmonised_sales(sales: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
     """
     out = sales
     for column in columns:
-        found = attach(out, respellings(sales, column), [column], "left", salt_on=["invoice_no", "sale_date", "line_total"])
+        found = attach(out, respellings(sales, column), [column], "left")
         out = found.withColumn(column, F.coalesce("_text", column)).drop("_text")
     return out.select(*CLEAN_COLUMNS)
 

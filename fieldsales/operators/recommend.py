@@ -44,7 +44,7 @@ def recommended_products(sales: DataFrame, n: int = 10, thresholds: Thresholds =
     busy = store_invoices(sales).where(F.col("store_invoices") >= thresholds.min_store_invoices)
     ranges = bought.join(busy, "store_id", "left_semi")
     scores = (
-        attach(ranges, speaks_for, ["product"], salt_on=["store_id"]).select("store_id", F.inline("likes"))
+        attach(ranges, speaks_for, ["product"]).select("store_id", F.inline("likes"))
         .groupBy("store_id", F.col("candidate").alias("product")).agg(F.round(F.sum("likeness"), 6).alias("score"))
     )
     best = Window.partitionBy("store_id").orderBy(F.desc("score"), "product")
