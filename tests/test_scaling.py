@@ -53,3 +53,16 @@ def test_assignments_need_no_join(sales):
     found = assignments.store_assignments(sales)
     assert "Join" not in plan(found)
     assert {r.salespeople for r in found.collect()} == {2}
+
+
+def test_periods_are_summed_after_one_shuffle(sales):
+    found = periods.store_product_period_revenue(sales)
+    assert plan(found, executed=True).count("Exchange") == 1
+    quarterly = {(r.period, r.invoices, r.revenue) for r in found.where("period_type = 'Quarterly'").collect()}
+    assert quarterly == {("2024Q1", 2, Decimal(20))}
+
+
+def test_decline_shuffles_lines_not_their_expansion(sales):
+    text = plan(decline.decline_history(sales), executed=True)
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "invoice_no" in line]
+    assert not moved
