@@ -55,6 +55,10 @@ def test_assignments_need_no_join(sales):
     assert {r.salespeople for r in found.collect()} == {2}
 
 
+def test_missing_products_shuffle_no_candidates(sales):
+    assert "LeftAnti" not in plan(cross_sell.missing_products(sales))
+
+
 def test_periods_are_summed_after_one_shuffle(sales):
     found = periods.store_product_period_revenue(sales)
     assert plan(found, executed=True).count("Exchange") == 1
