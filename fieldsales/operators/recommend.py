@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsales.config import DEFAULT_THRESHOLDS, Thresholds
-from fieldsales.functions.scoped import attach
+from fieldsales.functions.scoped import attach, spread
 from fieldsales.operators.cross_sell import latest_month, store_invoices
 from fieldsales.operators.harmonise import HARMONISED_SALES_SQL
 
@@ -37,15 +37,17 @@ def recommended_products(sales: DataFrame, n: int = 10, thresholds: Thresholds =
     buyers = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
     current = attach(sales.select("product", "month").distinct(), latest_month(sales), []).where("month = latest_month")
     candidates = buyers.where(F.col("buyers") >= thresholds.min_product_stores).join(current, "product", "left_semi")
-    # One row for each product, with what it speaks for; popular products' stores are spread over tasks.
-    speaks_for = product_likeness(bought, buyers, candidates).groupBy(F.col("other").alias("product")).agg(
-        F.collect_list(F.struct(F.col("product").alias("candidate"), "likeness")).alias("likes")
+    # One row for each product, with what it speaks for. The catalogue bounds this table.
+    # Numbers in place of names keep it small enough to be broadcast, and sort as the names do.
+    numbered = candidates.select("product", F.row_number().over(Window.orderBy("product")).alias("candidate"))
+    speaks_for = product_likeness(bought, buyers, candidates).join(numbered, "product").groupBy(F.col("other").alias("product")).agg(
+        F.collect_list(F.struct("candidate", "likeness")).alias("likes")
     )
     busy = store_invoices(sales).where(F.col("store_invoices") >= thresholds.min_store_invoices)
     ranges = bought.join(busy, "store_id", "left_semi")
     scores = (
-        attach(ranges, speaks_for, ["product"]).select("store_id", F.inline("likes"))
-        .groupBy("store_id", F.col("candidate").alias("product")).agg(F.round(F.sum("likeness"), 6).alias("score"))
+        attach(spread(ranges, "store_id"), speaks_for, ["product"]).select("store_id", F.inline("likes"))
+        .groupBy("store_id", "candidate").agg(F.round(F.sum("likeness"), 6).alias("score")).join(numbered, "candidate").drop("candidate")
     )
     best = Window.partitionBy("store_id").orderBy(F.desc("score"), "product")
     ranked = scores.join(bought, ["store_id", "product"], "left_anti").withColumn("rank", F.row_number().over(best))

@@ -55,6 +55,10 @@ def test_assignments_need_no_join(sales):
     assert {r.salespeople for r in found.collect()} == {2}
 
 
+def test_recommendations_do_not_replicate_the_catalogue(sales):
+    assert not replicates(recommend.recommended_products(sales))
+
+
 def test_missing_products_shuffle_no_candidates(sales):
     assert "LeftAnti" not in plan(cross_sell.missing_products(sales))
 
