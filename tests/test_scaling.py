@@ -74,3 +74,13 @@ def test_decline_shuffles_lines_not_their_expansion(sales):
     text = plan(decline.decline_history(sales), executed=True)
     moved = [line for line in text.splitlines() if "Exchange hashpartitioning" in line and "invoice_no" in line]
     assert not moved
+
+
+def test_request_figures_count_values_before_they_meet_scopes(spark, sales):
+    requests = spark.createDataFrame(
+        [(1, "Management", None, None, None, [1]), (2, "Management", None, None, None, [1, 2, 3]), (3, "Salesperson", "Bo1", None, None, [2])],
+        "request_id bigint, role string, identity string, years array<int>, quarters array<string>, months array<int>",
+    )
+    found = scopes.request_kpis(sales, requests)
+    assert "count(distinct" not in plan(found)
+    assert {r.request_id: (r.lines, r.invoices, r.months) for r in found.collect()} == {1: (12, 3, 1), 2: (24, 6, 3), 3: (0, 0, 0)}
