@@ -84,3 +84,11 @@ def test_request_figures_count_values_before_they_meet_scopes(spark, sales):
     found = scopes.request_kpis(sales, requests)
     assert "count(distinct" not in plan(found)
     assert {r.request_id: (r.lines, r.invoices, r.months) for r in found.collect()} == {1: (12, 3, 1), 2: (24, 6, 3), 3: (0, 0, 0)}
+
+
+@pytest.mark.parametrize("columns", [["*"], ["month", *DECLINE_KEYS, "invoice_no", "line_total"]])
+def test_cleaning_is_compiled_by_the_jvm(spark, columns):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    lines = clean_invoice_lines(spark.createDataFrame([], RAW_SCHEMA).select("*", F.rand().alias("_r")).drop("_r")).select(*columns)
+    code = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < 8000
