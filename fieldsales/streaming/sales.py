@@ -167,15 +167,16 @@ def streaming_period_revenue(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("period", *PERIOD_KEYS, "invoice_no").agg(
+        # Hardly two lines share a group and an invoice, so they are shuffled before they are summed.
+        partial = batch.repartition("store_id", "product").groupBy("period", *PERIOD_KEYS, "invoice_no").agg(
             F.sum("line_total").cast(TOTAL_MONEY).alias("revenue")
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period", "batch_id").parquet(ledger))
-        touched = partial.select("period").distinct()
+        entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+        touched = entries.where(F.col("batch_id") == batch_id).select("period").distinct()
         recomputed = (
-            spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-            .join(touched, "period", "left_semi")
+            entries.join(F.broadcast(touched), "period", "left_semi").repartition("store_id", "product")
             .groupBy("period", *PERIOD_KEYS)
             .agg(F.sum("revenue").cast(TOTAL_MONEY).alias("revenue"),
                  F.count_distinct("invoice_no").alias("invoices"))
