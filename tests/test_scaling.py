@@ -14,6 +14,8 @@ from fieldsales.operators import assignments, cross_sell, decline, periods, reco
 from fieldsales.operators.cleaning import clean_invoice_lines
 from fieldsales.plans import scopes
 from fieldsales.schema import CLEAN_SCHEMA, DECLINE_KEYS, RAW_SCHEMA
+from fieldsales.sources import storage
+from fieldsales.sources.raw import CLEANED_BYTES
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,20 @@ def test_cleaning_is_compiled_by_the_jvm(spark, columns):
     lines = clean_invoice_lines(spark.createDataFrame([], RAW_SCHEMA).select("*", F.rand().alias("_r")).drop("_r")).select(*columns)
     code = spark._jvm.PythonSQLUtils.explainString(lines._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < 8000
+
+
+def test_cleaning_scans_exports_in_small_tasks(spark, tmp_path):
+    raw = spark.createDataFrame([("S1", "tea", "2024-05-06")], "store_id string, product string, invoice_date string")
+    for c in RAW_SCHEMA.names:
+        raw = raw if c in raw.columns else raw.withColumn(c, F.lit(None).cast("string"))
+    raw.write.parquet(f"{tmp_path}/lines")
+    before, limits = spark.conf.get("spark.sql.files.maxPartitionBytes"), set()
+
+    def clean(lines):
+        limits.add(lines.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        assert lines.sparkSession.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+        return clean_invoice_lines(lines)
+
+    assert storage.cleaned_sales_snapshot(spark, f"{tmp_path}/lines", clean, f"{tmp_path}/kept").count() == 1
+    assert CLEANED_BYTES in limits
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
