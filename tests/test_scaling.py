@@ -96,6 +96,10 @@ def test_cleaning_is_compiled_by_the_jvm(spark, columns):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)), default=0) < 8000
 
 
+def test_lines_of_many_periods_stay_spread(spark, sales):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert periods.store_product_period_revenue(sales).rdd.getNumPartitions() == parts
+
 def test_cleaning_scans_exports_in_small_tasks(spark, tmp_path):
     raw = spark.createDataFrame([("S1", "tea", "2024-05-06")], "store_id string, product string, invoice_date string")
     for c in RAW_SCHEMA.names:
