@@ -123,3 +123,12 @@ def test_findings_csv_takes_a_fraction_of_its_text(spark, sales, tmp_path):
     assert sum(f.stat().st_size for f in (tmp_path / "findings").glob("part-*")) < 2000 * 50
     assert storage.read_findings_csv(spark, f"{tmp_path}/findings").exceptAll(texts).isEmpty()
     assert storage.read_findings_csv(spark, f"{tmp_path}/findings").count() == 2000
+
+
+def test_declines_shuffle_lines_without_their_store_attributes(spark, sales):
+    pairs = spark.createDataFrame([("Monthly", "2024-01", "2024-03")], list(decline.PAIR_COLUMNS))
+    found = decline.decline_groups(sales, pairs)
+    shuffled = re.findall(r"RepartitionByExpression.*\n.*Project \[(.*)\]", plan(found))
+    carried = re.sub(r"\(.*?\)", "", str(shuffled))
+    assert shuffled and not any(c in carried for c in ("store_name#", "region#", "store_latitude#"))
+    assert found.columns == [*decline.PAIR_COLUMNS, *DECLINE_KEYS, "prev", "cur", "prev_invoices", "cur_invoices"]
