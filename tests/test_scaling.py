@@ -132,3 +132,7 @@ def test_declines_shuffle_lines_without_their_store_attributes(spark, sales):
     carried = re.sub(r"\(.*?\)", "", str(shuffled))
     assert shuffled and not any(c in carried for c in ("store_name#", "region#", "store_latitude#"))
     assert found.columns == [*decline.PAIR_COLUMNS, *DECLINE_KEYS, "prev", "cur", "prev_invoices", "cur_invoices"]
+
+
+def test_product_figures_do_not_sort_lines(spark, sales):
+    assert "SortAggregate" not in plan(cross_sell.product_stats(sales), executed=True)
