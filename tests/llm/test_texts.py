@@ -112,3 +112,16 @@ def test_later_batches_search_merged_runs(spark, workspace):
         runs.append([len(level) for level in index.levels])
         assert sorted(row.h1 for row in index.add(new).collect()) == list(range(batch * 10 + (10 if batch else 0), batch * 10 + 20))
     assert runs == [[0], [1], [0, 1], [1, 1], [0, 0, 1], [1, 0, 1]]
+
+
+def test_spans_are_made_once(spark, workspace, monkeypatch):
+    plans = []
+    keep = workspace.keep
+
+    def kept(rows, name):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return keep(rows, name)
+
+    monkeypatch.setattr(workspace, "keep", kept)
+    drop_repeated_spans(spark.createDataFrame([(1, "One. Two.")], "doc_id int, text string"), workspace)
+    assert [text.count("MapInArrow") for text in plans] == [1]
